@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.numeric import exact_mean, exact_sum
+from tabulon.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 _SUM = "__part_sum"
 _COUNT = "__part_count"
@@ -30,43 +31,60 @@ def group_means(df: DataFrame, keys: Sequence[str], values: Mapping[str, str],
 
 
 def group_means_window(df: DataFrame, keys: Sequence[str], values: Mapping[str, str],
-                       scale: int | None = None) -> DataFrame:
-    """The result of :func:`group_means`, stated as distinct rows of per-row window means.
-
-    Kept for users who write the report that way; :func:`group_means` gives
-    the same rows with one partial aggregation instead of a full shuffle.
+                       scale: int | None = None, strategy: str = "join") -> DataFrame:
+    """The result of :func:`group_means`, stated as distinct rows of per-row group means.
+
+    Each row first gets the means of its group, then the distinct
+    (keys, means) rows are kept.  With ``strategy="join"`` the per-row means
+    come from :func:`row_vs_group_mean`'s aggregate-and-join-back, so no task
+    ever holds a whole group; ``strategy="window"`` uses a window over each
+    group instead.
     """
-    window = Window.partitionBy(*keys)
-    means = [exact_mean(c, _dtype(df, c), scale, window=window).alias(name)
-             for name, c in values.items()]
-    return df.select(*keys, *means).distinct()
+    if strategy == "window":
+        window = Window.partitionBy(*keys)
+        means = [exact_mean(c, _dtype(df, c), scale, window=window).alias(name)
+                 for name, c in values.items()]
+        return df.select(*keys, *means).distinct()
+    per_row = _with_group_means(df, keys, values, keys, scale)
+    return per_row.distinct()
+
+
+def _with_group_means(df: DataFrame, keys: Sequence[str], values: Mapping[str, str],
+                      columns: Sequence[str], scale: int | None,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    renamed = [f"__group_key_{i}" for i in range(len(keys))]
+    aggs = [exact_mean(c, _dtype(df, c), scale).alias(name) for name, c in values.items()]
+    means = (df.groupBy(*keys).agg(*aggs)
+             .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *values))
+    means = broadcast_if_small(means, max_broadcast_rows)
+    condition = [df[k].eqNullSafe(means[r]) for k, r in zip(keys, renamed)]
+    return df.join(means, condition, "inner").select(*columns, *values)
 
 
 def row_vs_group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str,
                       columns: Sequence[str], strategy: str = "join",
-                      scale: int | None = None) -> DataFrame:
+                      scale: int | None = None,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Every row of ``df`` with the mean of ``value`` over its group.
 
     Row count is kept; NULL keys form a group of their own.
 
     ``strategy="join"`` (default) aggregates the means first (map-side
-    partial aggregation) and joins them back with NULL-safe key equality.
-    The aggregated side has one row per group, so adaptive execution turns
-    the join into a broadcast once it has measured that side, and a hot
-    group is never gathered into one task.  ``strategy="window"`` puts each
-    whole group into one task, which is fine only when no group is large.
+    partial aggregation, one row per group) and joins them back with
+    NULL-safe key equality.  The means are written out and counted first, and
+    broadcast when there are at most ``max_broadcast_rows`` groups, so the
+    large side is never shuffled and a hot group is never gathered into one
+    task; with more groups it is a shuffle join with skew splitting.  This
+    runs one small job when called.  ``strategy="window"`` puts each whole
+    group into one task, which suits only inputs without large groups.
     """
-    dtype = _dtype(df, value)
     if strategy == "window":
         window = Window.partitionBy(*keys)
+        dtype = _dtype(df, value)
         return df.select(*columns, exact_mean(value, dtype, scale, window=window).alias(alias))
     if strategy != "join":
         raise ValueError("strategy must be 'join' or 'window'")
-    renamed = [f"__group_key_{i}" for i in range(len(keys))]
-    means = (df.groupBy(*keys).agg(exact_mean(value, dtype, scale).alias(alias))
-             .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], alias))
-    condition = [df[k].eqNullSafe(means[r]) for k, r in zip(keys, renamed)]
-    return df.join(means, condition, "inner").select(*columns, alias)
+    return _with_group_means(df, keys, {alias: value}, columns, scale, max_broadcast_rows)
 
 
 def joined_group_mean(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -79,14 +79,15 @@ def top_share(df: DataFrame, key: str, k: int, count_alias: str, share_alias: st
     """The ``k`` non-NULL keys with the most rows, with their share of all rows.
 
     Ties at the cut go to the lower key.  The total counts every row,
-    NULL keys included.  Rows are counted per key with partial aggregation,
-    the total is a scalar over those per-key counts, and the top ``k`` is
-    taken per task and merged, so no task ever holds more than ``k`` rows
-    beyond its own share of the keys.
+    NULL keys included.  Rows are counted per key once, with partial
+    aggregation: the total is a scalar over those same per-key counts (the
+    shuffle is reused, not repeated), and the top ``k`` is taken per task and
+    merged.  The NULL key is sorted last and dropped only after the top
+    ``k + 1`` are taken, which keeps the two plans identical up to the shuffle.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_alias))
     total = per_key.agg(F.sum(count_alias)).scalar()
-    top = (per_key.where(F.col(key).isNotNull())
-           .orderBy(descending(count_alias), ascending(key)).limit(k))
+    ranked = per_key.orderBy(F.col(key).isNull().asc(), descending(count_alias), ascending(key))
+    top = ranked.limit(k + 1).where(F.col(key).isNotNull()).limit(k)
     share = F.col(count_alias).cast("double") / total.cast("double")
     return top.select(key, count_alias, share.alias(share_alias))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+
 _ROW = "__row_number"
 _MAX = "__group_max"
 _KEY = "__dim_key"
@@ -56,7 +58,8 @@ def rows_at_maximum(df: DataFrame, value: str) -> DataFrame:
 
 
 def top_value_labels(entities: DataFrame, labels: DataFrame, entity_key: str, label_key: str,
-                     value: str, columns: Sequence[str], keep_unlabelled: bool = False) -> DataFrame:
+                     value: str, columns: Sequence[str], keep_unlabelled: bool = False,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Labels of the entities with the highest ``value``.
 
     Without ``keep_unlabelled`` the maximum is taken over entities that have
@@ -66,15 +69,23 @@ def top_value_labels(entities: DataFrame, labels: DataFrame, entity_key: str, la
     maximum is taken over all entities and a top entity without a label gives
     one row with NULL label columns.  Repeated rows on either side multiply
     the output, as a join does.
+
+    The top entities are usually few but their number is not bounded (ties),
+    so they are measured first (:func:`broadcast_if_small`); when small, the
+    label table is filtered against them by a broadcast semi-join and is never
+    shuffled.
     """
-    on = entities[entity_key] == labels[label_key]
     if keep_unlabelled:
-        top = rows_at_maximum(entities, value)
-        return top.join(labels, top[entity_key] == labels[label_key], "left").select(*columns)
-    labelled = entities.join(labels, on, "left_semi")
-    best = labelled.agg(F.max(value)).scalar()
-    top = entities.where(F.col(value) == best)
-    return top.join(labels, top[entity_key] == labels[label_key], "inner").select(*columns)
+        best = entities.agg(F.max(value)).scalar()
+        how = "left"
+    else:
+        labelled = entities.join(labels, entities[entity_key] == labels[label_key], "left_semi")
+        best = labelled.agg(F.max(value)).scalar()
+        how = "inner"
+    top = broadcast_if_small(entities.where(F.col(value) == best), max_broadcast_rows)
+    top_keys = top.select(F.col(entity_key).alias(_KEY))
+    relevant = labels.join(top_keys, labels[label_key] == top_keys[_KEY], "left_semi")
+    return top.join(relevant, top[entity_key] == relevant[label_key], how).select(*columns)
 
 
 def gap_between_group_maxima(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

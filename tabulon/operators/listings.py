@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CHILD_KEY = "__child_key"
 
 
 def pair_with_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,
@@ -16,12 +19,28 @@ def pair_with_children(parents: DataFrame, children: DataFrame, parent_key: str,
     NULL child columns; otherwise it drops out.  Children with a NULL or
     unknown key never appear.  ``parent_filter`` narrows the parents first
     (it reaches the Parquet scan).  Repeats on either side multiply the pairs.
+    A name in ``columns`` is taken from the parents when they have it.
+
+    The childless parents are found with an anti join against the distinct
+    child keys rather than by a left outer join.  Adaptive execution can
+    split a hot key of either side of the inner join across tasks, while a
+    left outer join could not split a hot key of the child side; the distinct
+    keys are de-duplicated map-side, so a hot key costs one row per task.
     """
     if parent_filter is not None:
         parents = parents.where(parent_filter)
-    how = "left" if keep_childless else "inner"
-    pairs = parents.join(children, parents[parent_key] == children[child_key], how)
-    return pairs.select(*columns) if columns else pairs
+    matched = parents.join(children, parents[parent_key] == children[child_key], "inner")
+    source = {c: parents[c] if c in parents.columns else children[c] for c in columns}
+    pairs = matched.select(*[source[c].alias(c) for c in columns])
+    if not keep_childless:
+        return pairs
+    keys = (children.where(F.col(child_key).isNotNull())
+            .select(F.col(child_key).alias(_CHILD_KEY)).distinct())
+    childless = parents.join(keys, parents[parent_key] == keys[_CHILD_KEY], "left_anti")
+    child_types = {f.name: f.dataType for f in children.schema.fields}
+    padded = childless.select(*[F.col(c) if c in parents.columns else
+                                F.lit(None).cast(child_types[c]).alias(c) for c in columns])
+    return pairs.unionByName(padded)
 
 
 def rows_with_matching_child(parents: DataFrame, children: DataFrame, parent_key: str,

@@ -19,9 +19,10 @@ from tabulon.sources.tables import load
 # Device matched by the device reports.
 DEVICE = "macbook pro"
 
-# Relative standard deviation of the approximate distinct counts; a 1% error
-# keeps each estimate well inside 5% of the exact count.
-APPROX_RELATIVE_ERROR = 0.01
+# Relative standard deviation of the approximate distinct counts.  At 2% a 5%
+# miss is two and a half standard deviations away, and the sketch stays small
+# (about 400 longs per group) so partial aggregation stays cheap.
+APPROX_RELATIVE_ERROR = 0.02
 
 HOT_USERS = 10
 
@@ -73,7 +74,7 @@ FROM app_events GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2
 
 
 def approx_monthly_distinct_users(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct users per client and month number (HyperLogLog++, 1% relative error)."""
+    """Estimated distinct users per client and month number (HyperLogLog++, 2% relative error)."""
     return _distinct_users(load(spark, root, "app_events"), "month", APPROX_RELATIVE_ERROR)
 
 

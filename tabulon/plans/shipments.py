@@ -19,7 +19,10 @@ SHIPMENT_KEY = ["shipment_id", "sub_id"]
 # Layout of the hand-typed manifest date, as a Spark datetime pattern.
 MANIFEST_DATE_PATTERN = "dd/MM/yyyy"
 
-APPROX_RELATIVE_ERROR = 0.01
+# Relative standard deviation of the approximate distinct counts.  At 2% a 5%
+# miss is two and a half standard deviations away, and the sketch stays small
+# (about 400 longs per group) so partial aggregation stays cheap.
+APPROX_RELATIVE_ERROR = 0.02
 
 
 def monthly_distinct_shipments(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +72,7 @@ WHERE try_strptime(manifest_date, '%d/%m/%Y') IS NULL
 
 
 def approx_monthly_distinct_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct shipment pairs per ``YYYY-MM`` of shipment date (HyperLogLog++, 1%)."""
+    """Estimated distinct shipment pairs per ``YYYY-MM`` of shipment date (HyperLogLog++, 2%)."""
     return distinct_keys_per_year_month(load(spark, root, "shipments"), SHIPMENT_KEY,
                                         "shipment_date", "shipment_count",
                                         relative_error=APPROX_RELATIVE_ERROR)
