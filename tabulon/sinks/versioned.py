@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.extremes import first_per_key
+from tabulon.operators.sizing import broadcast_if_small
 
 _LOG_SCHEMA = "version bigint, path string, label string, committed_at timestamp_ntz"
 
@@ -92,15 +93,22 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed:
     return condition
 
 
+def _measured_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    renamed = [f"__incoming_key_{i}" for i in range(len(keys))]
+    distinct = rows.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).distinct()
+    return broadcast_if_small(distinct), renamed
+
+
 def replace_by_key(current: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``current`` with every row whose key appears in ``updates`` replaced by the update.
 
-    Keys compare NULL-safely, so a NULL key is a key like any other.
+    Keys compare NULL-safely, so a NULL key is a key like any other.  The
+    update keys are measured first and broadcast when small, so the stored
+    rows are filtered where they lie and never shuffled.
     """
     if current is None:
         return updates
-    renamed = [f"__update_key_{i}" for i in range(len(keys))]
-    update_keys = updates.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
+    update_keys, renamed = _measured_keys(updates, keys)
     kept = current.join(update_keys, _key_match(current, update_keys, keys, renamed), "left_anti")
     return kept.unionByName(updates.select(*current.columns))
 
@@ -110,7 +118,16 @@ def keep_first_by_key(current: DataFrame | None, incoming: DataFrame, keys: Sequ
     """One row per key: whichever of the stored and the incoming rows comes first in ``order``.
 
     Merging the same rows twice gives the same table, so re-delivering a batch
-    is harmless.
+    is harmless.  Only stored rows whose key occurs in ``incoming`` are
+    re-ranked: the incoming keys are measured and broadcast when small, the
+    untouched stored rows pass through without a shuffle, and only the touched
+    keys go through the per-key window.
     """
-    rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    return first_per_key(rows, keys, order)
+    if current is None:
+        return first_per_key(incoming, keys, order)
+    incoming = incoming.select(*current.columns)
+    incoming_keys, renamed = _measured_keys(incoming, keys)
+    match = _key_match(current, incoming_keys, keys, renamed)
+    untouched = current.join(incoming_keys, match, "left_anti")
+    touched = current.join(incoming_keys, match, "left_semi")
+    return untouched.unionByName(first_per_key(touched.unionByName(incoming), keys, order))
