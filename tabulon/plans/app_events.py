@@ -184,3 +184,17 @@ SELECT user_id, event_id, event_time, event_name, device, client_id FROM (
 WHERE rn = 1
 ORDER BY event_time DESC, user_id
 """
+
+
+def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-NULL users per client and week (starting Monday) of event time; by client, then week."""
+    events = load(spark, root, "app_events")
+    week = F.date_trunc("week", F.col("event_time")).cast("date").alias("week_start")
+    out = events.groupBy("client_id", week).agg(F.count_distinct("user_id").alias("users_num"))
+    return out.orderBy(ascending("client_id"), ascending("week_start"))
+
+
+WEEKLY_ACTIVE_USERS_SQL = """
+SELECT client_id, date_trunc('week', event_time)::DATE AS week_start, count(DISTINCT user_id) AS users_num
+FROM app_events GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2
+"""

@@ -7,7 +7,9 @@ uploads; none of the reports depends on upload order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabulon.functions.numeric import exact_mean
 from tabulon.functions.ordering import ascending, descending
 from tabulon.operators.counts import counts_by, distinct_keys_per_year_month
 from tabulon.operators.extremes import latest_time_per_key
@@ -78,3 +80,24 @@ FROM bike_trips GROUP BY bike_number
 ORDER BY trip_count DESC, bike_number NULLS LAST
 """
 
+
+
+def trip_duration_by_member_type(spark: SparkSession, root: str) -> DataFrame:
+    """Finished trips and their exact mean duration per member type as typed; most trips first.
+
+    ``Member`` and ``member`` stay apart, as typed; open trips (no end time)
+    are left out because their duration is not final.
+    """
+    trips = load(spark, root, "bike_trips").where(F.col("end_time").isNotNull())
+    mean = exact_mean("duration", trips.schema["duration"].dataType)
+    out = trips.groupBy("member_type").agg(F.count(F.lit(1)).alias("trips"),
+                                           mean.alias("avg_duration"))
+    return out.orderBy(descending("trips"), ascending("member_type"))
+
+
+TRIP_DURATION_BY_MEMBER_TYPE_SQL = """
+SELECT member_type, count(*) AS trips, sum(duration)::DOUBLE / count(duration)::DOUBLE AS avg_duration
+FROM bike_trips WHERE end_time IS NOT NULL
+GROUP BY member_type
+ORDER BY trips DESC, member_type NULLS LAST
+"""

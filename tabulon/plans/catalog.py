@@ -29,6 +29,7 @@ HR_REPORTS = {
     "current_title_per_worker": hr.current_title_per_worker,
     "distinct_staff_rows": hr.distinct_staff_rows,
     "worker_title_listing": hr.worker_title_listing,
+    "department_joins_by_year_running": hr.department_joins_by_year_running,
 }
 
 OTHER_REPORTS = {
@@ -74,6 +75,9 @@ OTHER_REPORTS = {
     "hotel_score_histograms": hotels.hotel_score_histograms,
     "low_scored_reviews_for_hotel": hotels.low_scored_reviews_for_hotel,
     "hotel_avg_score": hotels.hotel_avg_score,
+    "reviews_per_nationality": hotels.reviews_per_nationality,
+    "trip_duration_by_member_type": bikes.trip_duration_by_member_type,
+    "weekly_active_users": app_events.weekly_active_users,
 }
 
 ALL_REPORTS = {**HR_REPORTS, **OTHER_REPORTS}

@@ -82,3 +82,20 @@ SELECT hotel_name,
 FROM hotel_reviews GROUP BY hotel_name
 ORDER BY avg_score DESC NULLS FIRST, hotel_name
 """
+
+
+def reviews_per_nationality(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and exact mean score per reviewer nationality, padding spaces trimmed; most reviews first."""
+    reviews = load(spark, root, "hotel_reviews")
+    score = exact_mean("reviewer_score", reviews.schema["reviewer_score"].dataType, SCORE_DECIMALS)
+    out = (reviews.groupBy(F.trim("reviewer_nationality").alias("nationality"))
+           .agg(F.count(F.lit(1)).alias("n_reviews"), score.alias("avg_score")))
+    return out.orderBy(descending("n_reviews"), ascending("nationality"))
+
+
+REVIEWS_PER_NATIONALITY_SQL = """
+SELECT trim(reviewer_nationality) AS nationality, count(*) AS n_reviews,
+       sum(reviewer_score::DECIMAL(28, 1))::DOUBLE / count(reviewer_score)::DOUBLE AS avg_score
+FROM hotel_reviews GROUP BY 1
+ORDER BY n_reviews DESC, nationality NULLS LAST
+"""

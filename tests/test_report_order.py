@@ -40,6 +40,10 @@ ORDER = {
     "listing_room_averages_window": [("city", False, False), ("property_type", False, False)],
     "hotel_avg_score": [("avg_score", True, True)],
     "hot_user_event_share": [("event_count", True, True)],
+    "department_joins_by_year_running": [("department", False, False), ("year", False, False)],
+    "reviews_per_nationality": [("n_reviews", True, True)],
+    "trip_duration_by_member_type": [("trips", True, True)],
+    "weekly_active_users": [("client_id", False, False), ("week_start", False, False)],
 }
 
 
