@@ -12,6 +12,10 @@ into a :class:`~tabulon.sinks.versioned.VersionedTable`.
 * Restarting from the checkpoint resumes after the last committed batch.  A
   batch that ran but was not committed runs again with the same id and
   writes the same snapshot, so nothing is counted twice.
+* The number of state partitions is fixed when a checkpoint is first
+  created.  ``state_partitions`` chooses it on purpose (size it to the state,
+  not to the session's shuffle default); the stream then runs in a child
+  session, so the caller's settings stay as they are.
 """
 
 from __future__ import annotations
@@ -39,8 +43,17 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing)
 
 
-def _upsert_batch(table: VersionedTable, keys: Sequence[str]):
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
+def _upsert_batch(path: str, keys: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(batch.sparkSession, path)
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -62,9 +75,8 @@ def start_keyed_report(report: DataFrame, keys: Sequence[str], result_path: str,
     query processes everything that has landed and stops (a scheduled run);
     otherwise it runs continuously with ``processing_time`` triggers.
     """
-    table = VersionedTable(report.sparkSession, result_path)
     writer = (report.writeStream.outputMode("update")
-              .foreachBatch(_upsert_batch(table, keys))
+              .foreachBatch(_upsert_batch(result_path, keys))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -79,14 +91,15 @@ def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
 
 
 def monthly_distinct_users_stream(spark: SparkSession, landing: str, result_path: str,
-                                  checkpoint: str, **trigger) -> StreamingQuery:
+                                  checkpoint: str, state_partitions: int | None = None,
+                                  **trigger) -> StreamingQuery:
     """Keep distinct users per client and month number (years merged) current.
 
     Each (client, month, user) triple is kept once in state, so a repeated
     delivery never counts twice, and a late event still adds its user.  A
     group whose events all lack a user appears with 0.
     """
-    events = read_landing(spark, landing, schema_of("app_events"))
+    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"))
     triples = (events.select("client_id", date_part("event_time", "month").alias("month"), "user_id")
                .dropDuplicates(["client_id", "month", "user_id"]))
     report = triples.groupBy("client_id", "month").agg(F.count("user_id").alias("users_num"))
@@ -94,16 +107,18 @@ def monthly_distinct_users_stream(spark: SparkSession, landing: str, result_path
 
 
 def device_event_counts_stream(spark: SparkSession, landing: str, result_path: str,
-                               checkpoint: str, **trigger) -> StreamingQuery:
+                               checkpoint: str, state_partitions: int | None = None,
+                               **trigger) -> StreamingQuery:
     """Keep event counts per name on MacBook Pro devices (case ignored) current; every delivery counts."""
-    events = read_landing(spark, landing, schema_of("app_events"))
+    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"))
     report = device_event_counts_of(events, ignore_case=True)
     return start_keyed_report(report, ["event_name"], result_path, checkpoint, **trigger)
 
 
 def bike_last_return_stream(spark: SparkSession, landing: str, result_path: str,
-                            checkpoint: str, **trigger) -> StreamingQuery:
+                            checkpoint: str, state_partitions: int | None = None,
+                            **trigger) -> StreamingQuery:
     """Keep the last return time per bike current; a late trip never lowers it."""
-    trips = read_landing(spark, landing, schema_of("bike_trips"))
+    trips = read_landing(_stream_session(spark, state_partitions), landing, schema_of("bike_trips"))
     report = last_return_per_bike(trips)
     return start_keyed_report(report, ["bike_number"], result_path, checkpoint, **trigger)

@@ -48,7 +48,7 @@ def test_keep_first_by_key_is_idempotent(spark):
 
 def test_rerun_of_a_stream_batch_writes_the_same_result(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "r"))
-    write = jobs._upsert_batch(table, ["k"])
+    write = jobs._upsert_batch(table.path, ["k"])
     write(spark.createDataFrame([(1, 1), (2, 1)], "k int, n int"), 0)
     batch = spark.createDataFrame([(2, 5)], "k int, n int")
     write(batch, 1)
@@ -75,7 +75,7 @@ def test_streams_keep_late_rows_and_survive_restarts(spark, tmp_path):
         for name, job in (("users", jobs.monthly_distinct_users_stream),
                           ("devices", jobs.device_event_counts_stream)):
             job(spark, landing, f"{base}/{name}/result", f"{base}/{name}/checkpoint",
-                available_now=True).awaitTermination()
+                state_partitions=3, available_now=True).awaitTermination()
     users = {tuple(r) for r in jobs.read_result(spark, f"{base}/users/result").collect()}
     assert users == {("desktop", 1, 3), ("desktop", 2, 1), ("api", 4, 0)}
     devices = {tuple(r) for r in jobs.read_result(spark, f"{base}/devices/result").collect()}
