@@ -65,7 +65,9 @@ def top_value_labels(entities: DataFrame, labels: DataFrame, entity_key: str, la
     Without ``keep_unlabelled`` the maximum is taken over entities that have
     at least one label and only labelled pairs are returned.  The maximum does
     not depend on how many labels an entity has, so it is computed over a
-    semi-join instead of the fanned-out pairs.  With ``keep_unlabelled`` the
+    semi-join against the distinct label keys (de-duplicated map-side, so an
+    entity with very many labels costs one row per task) instead of the
+    fanned-out pairs.  With ``keep_unlabelled`` the
     maximum is taken over all entities and a top entity without a label gives
     one row with NULL label columns.  Repeated rows on either side multiply
     the output, as a join does.
@@ -79,7 +81,9 @@ def top_value_labels(entities: DataFrame, labels: DataFrame, entity_key: str, la
         best = entities.agg(F.max(value)).scalar()
         how = "left"
     else:
-        labelled = entities.join(labels, entities[entity_key] == labels[label_key], "left_semi")
+        label_keys = (labels.where(F.col(label_key).isNotNull())
+                      .select(F.col(label_key).alias(_KEY)).distinct())
+        labelled = entities.join(label_keys, entities[entity_key] == label_keys[_KEY], "left_semi")
         best = labelled.agg(F.max(value)).scalar()
         how = "inner"
     top = broadcast_if_small(entities.where(F.col(value) == best), max_broadcast_rows)

@@ -34,8 +34,7 @@ def pair_with_children(parents: DataFrame, children: DataFrame, parent_key: str,
     pairs = matched.select(*[source[c].alias(c) for c in columns])
     if not keep_childless:
         return pairs
-    keys = (children.where(F.col(child_key).isNotNull())
-            .select(F.col(child_key).alias(_CHILD_KEY)).distinct())
+    keys = distinct_keys(children, child_key)
     childless = parents.join(keys, parents[parent_key] == keys[_CHILD_KEY], "left_anti")
     child_types = {f.name: f.dataType for f in children.schema.fields}
     padded = childless.select(*[F.col(c) if c in parents.columns else
@@ -47,11 +46,18 @@ def rows_with_matching_child(parents: DataFrame, children: DataFrame, parent_key
                              child_key: str, child_filter: Column | None = None) -> DataFrame:
     """Distinct parent rows, all columns, with at least one child matching ``child_filter``.
 
-    A left semi join never fans out, however many children match; the
-    ``distinct`` then removes repeated parent rows.  The semi join leaves the
-    parents hash-partitioned by key, which already groups identical rows, so
-    the ``distinct`` adds no second shuffle.
+    The matching child keys are de-duplicated first (map-side, so a key with
+    a huge number of children costs one row per task), and a left semi join
+    against them never fans out.  The ``distinct`` then removes repeated
+    parent rows.
     """
     if child_filter is not None:
         children = children.where(child_filter)
-    return parents.join(children, parents[parent_key] == children[child_key], "left_semi").distinct()
+    keys = distinct_keys(children, child_key)
+    return parents.join(keys, parents[parent_key] == keys[_CHILD_KEY], "left_semi").distinct()
+
+
+def distinct_keys(children: DataFrame, child_key: str) -> DataFrame:
+    """The distinct non-NULL values of ``child_key``, in a column named ``__child_key``."""
+    return (children.where(F.col(child_key).isNotNull())
+            .select(F.col(child_key).alias(_CHILD_KEY)).distinct())
