@@ -12,6 +12,9 @@ into a :class:`~tabulon.sinks.versioned.VersionedTable`.
 * Restarting from the checkpoint resumes after the last committed batch.  A
   batch that ran but was not committed runs again with the same id and
   writes the same snapshot, so nothing is counted twice.
+* ``max_files_per_trigger`` bounds each micro-batch, so a first run over a
+  large backlog proceeds in steps that each commit (``availableNow`` keeps
+  the bound).
 * The number of state partitions is fixed when a checkpoint is first
   created.  ``state_partitions`` chooses it on purpose (size it to the state,
   not to the session's shuffle default); the stream then runs in a child
@@ -92,6 +95,7 @@ def read_result(spark: SparkSession, result_path: str) -> DataFrame | None:
 
 def monthly_distinct_users_stream(spark: SparkSession, landing: str, result_path: str,
                                   checkpoint: str, state_partitions: int | None = None,
+                                  max_files_per_trigger: int | None = None,
                                   **trigger) -> StreamingQuery:
     """Keep distinct users per client and month number (years merged) current.
 
@@ -99,7 +103,8 @@ def monthly_distinct_users_stream(spark: SparkSession, landing: str, result_path
     delivery never counts twice, and a late event still adds its user.  A
     group whose events all lack a user appears with 0.
     """
-    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"))
+    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"),
+                          max_files_per_trigger)
     triples = (events.select("client_id", date_part("event_time", "month").alias("month"), "user_id")
                .dropDuplicates(["client_id", "month", "user_id"]))
     report = triples.groupBy("client_id", "month").agg(F.count("user_id").alias("users_num"))
@@ -108,17 +113,21 @@ def monthly_distinct_users_stream(spark: SparkSession, landing: str, result_path
 
 def device_event_counts_stream(spark: SparkSession, landing: str, result_path: str,
                                checkpoint: str, state_partitions: int | None = None,
+                               max_files_per_trigger: int | None = None,
                                **trigger) -> StreamingQuery:
     """Keep event counts per name on MacBook Pro devices (case ignored) current; every delivery counts."""
-    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"))
+    events = read_landing(_stream_session(spark, state_partitions), landing, schema_of("app_events"),
+                          max_files_per_trigger)
     report = device_event_counts_of(events, ignore_case=True)
     return start_keyed_report(report, ["event_name"], result_path, checkpoint, **trigger)
 
 
 def bike_last_return_stream(spark: SparkSession, landing: str, result_path: str,
                             checkpoint: str, state_partitions: int | None = None,
+                            max_files_per_trigger: int | None = None,
                             **trigger) -> StreamingQuery:
     """Keep the last return time per bike current; a late trip never lowers it."""
-    trips = read_landing(_stream_session(spark, state_partitions), landing, schema_of("bike_trips"))
+    trips = read_landing(_stream_session(spark, state_partitions), landing, schema_of("bike_trips"),
+                         max_files_per_trigger)
     report = last_return_per_bike(trips)
     return start_keyed_report(report, ["bike_number"], result_path, checkpoint, **trigger)

@@ -91,7 +91,7 @@ def test_bike_stream_never_lowers_last_return(spark, tmp_path):
     for rows in deliveries:
         spark.createDataFrame(rows, schema_of("bike_trips")).write.mode("append").parquet(landing)
         jobs.bike_last_return_stream(spark, landing, f"{tmp_path}/result", f"{tmp_path}/checkpoint",
-                                     available_now=True).awaitTermination()
+                                     max_files_per_trigger=1, available_now=True).awaitTermination()
     got = {tuple(r) for r in jobs.read_result(spark, f"{tmp_path}/result").collect()}
     assert got == {("W1", T(2012, 1, 9)), ("W2", None)}
 
