@@ -56,7 +56,7 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
 
 def canonical(value):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else f"{value:.12g}"
+        return "nan" if math.isnan(value) else repr(value)
     return repr(value)
 
 
