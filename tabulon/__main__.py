@@ -31,7 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(ALL_REPORTS)))
+        for name in sorted(ALL_REPORTS):
+            summary = (ALL_REPORTS[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name}\t{summary}")
         return 0
     spark = build_session(master=args.master)
     if args.command == "run":

@@ -9,7 +9,9 @@ from tabulon.session import work_dir
 
 def test_list_names_every_report(capsys):
     assert main(["list"]) == 0
-    assert capsys.readouterr().out.split() == sorted(ALL_REPORTS)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split("\t")[0] for line in lines] == sorted(ALL_REPORTS)
+    assert all(line.split("\t")[1] for line in lines)
 
 
 def test_run_writes_one_report(spark, data_dir, tmp_path):
