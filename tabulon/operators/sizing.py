@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.session import work_dir
+
 # Largest side broadcast by default: a million narrow rows is tens of
 # megabytes on every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -23,8 +25,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` materialised in the checkpoint folder, marked for broadcast if it has at most ``max_rows`` rows.
 
-    Needs ``spark.checkpoint.dir`` (a folder every executor can reach).
+    Needs ``spark.checkpoint.dir`` (a folder every executor can reach); see
+    :func:`tabulon.session.work_dir`.
     """
+    work_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     if stored.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(stored)

@@ -46,17 +46,19 @@ def work_dir(spark: SparkSession) -> str:
     one set with ``SparkContext.setCheckpointDir``).  Only a local-mode
     session without either gets a fresh temporary folder; on a cluster a
     machine-local folder would not be visible to every executor, so the
-    setting is required there.
+    setting is required there.  The folder is also installed as the
+    SparkContext checkpoint folder, which ``DataFrame.checkpoint`` uses.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
     if configured:
+        if not current:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tabulon-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if (context.master or "").startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tabulon-"))
+        return context.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
