@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
         command.add_argument("--root", required=True, help="folder holding <table>.parquet")
         command.add_argument("--out", required=True, help="folder for the results")
         command.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+        command.add_argument("--large-input", action="store_true",
+                             help="shuffle and split settings for inputs of many terabytes")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -35,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
             summary = (ALL_REPORTS[name].__doc__ or "").strip().splitlines()[0]
             print(f"{name}\t{summary}")
         return 0
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, large_input=args.large_input)
     if args.command == "run":
         ALL_REPORTS[args.report](spark, args.root).write.parquet(f"{args.out.rstrip('/')}/{args.report}")
         return 0

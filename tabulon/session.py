@@ -19,18 +19,35 @@ _RECOMMENDED = {
 }
 
 
+# Settings for inputs of many terabytes: start shuffles with many partitions so
+# that no reducer spills heavily, let adaptive execution merge them to about
+# 256 MB each, split any partition five times the median (and over 512 MB),
+# and read files in 256 MB splits.
+LARGE_INPUT = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tabulon",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, large_input: bool = False,
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the reports are tuned for.
 
     Adaptive execution stays on so that joins against small aggregated sides
     become broadcasts at run time, skewed partitions are split, and shuffle
-    partitions are coalesced to the data actually produced.
+    partitions are coalesced to the data actually produced.  ``large_input``
+    adds :data:`LARGE_INPUT`; ``shuffle_partitions`` and ``extra`` override.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in _RECOMMENDED.items():
+    settings = {**_RECOMMENDED, **(LARGE_INPUT if large_input else {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
