@@ -74,8 +74,8 @@ def row_vs_group_mean(df: DataFrame, keys: Sequence[str], value: str, alias: str
     NULL-safe key equality.  The means are written out and counted first, and
     broadcast when there are at most ``max_broadcast_rows`` groups, so the
     large side is never shuffled and a hot group is never gathered into one
-    task; with more groups it is a shuffle join with skew splitting.  This
-    runs one small job when called.  ``strategy="window"`` puts each whole
+    task; with more groups it is a shuffle join with skew splitting.  The
+    measuring runs two small jobs when the report is built.  ``strategy="window"`` puts each whole
     group into one task, which suits only inputs without large groups.
     """
     if strategy == "window":

@@ -67,9 +67,9 @@ def top_value_labels(entities: DataFrame, labels: DataFrame, entity_key: str, la
     not depend on how many labels an entity has, so it is computed over a
     semi-join against the distinct label keys (de-duplicated map-side, so an
     entity with very many labels costs one row per task) instead of the
-    fanned-out pairs.  With ``keep_unlabelled`` the
-    maximum is taken over all entities and a top entity without a label gives
-    one row with NULL label columns.  Repeated rows on either side multiply
+    fanned-out pairs.  With ``keep_unlabelled`` the maximum is taken over all
+    entities and a top entity without a label gives one row with NULL label
+    columns.  Repeated rows on either side multiply
     the output, as a join does.
 
     The top entities are usually few but their number is not bounded (ties),
