@@ -12,7 +12,11 @@ retried commit of the same version produces the same rows.
 Layout under the table path::
 
     snapshots/v=<version>/<attempt>/   one full snapshot per commit
-    _commits/                          Parquet log: version, path, label, committed_at
+    _commits/<entry>/                  Parquet log: version, path, label, committed_at
+
+A table has one writer at a time (a stream's micro-batches, or one merge
+job).  Every reader lists the whole log, which suits tables committed up to
+some thousands of times.
 """
 
 from __future__ import annotations
@@ -47,7 +51,7 @@ class VersionedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.log_path}/*")
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return None
@@ -81,7 +85,9 @@ class VersionedTable:
         target = f"{self.path}/snapshots/v={version:020d}/{uuid.uuid4().hex}"
         rows.write.parquet(target)
         entry = [(version, target, label, datetime.datetime.now())]
-        self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        # One folder per log entry: no two commits ever share a job's temporary files.
+        self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.parquet(
+            f"{self.log_path}/{uuid.uuid4().hex}")
         return Snapshot(version, target)
 
 
