@@ -131,3 +131,38 @@ def test_scheduled_run_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert set(written) == set(reports)
     for name, (path, rows) in written.items():
         assert spark.read.parquet(path).count() == rows == hr.__dict__[name](spark, root).count()
+
+
+def test_stream_restart_after_a_crash_inside_a_batch_counts_once(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+    from tabulon.plans.app_events import device_event_counts_of
+
+    landing, result, checkpoint = (str(tmp_path / name) for name in ("landing", "result", "checkpoint"))
+    first = [_event(1, 1, T(2021, 1, 1), T(2021, 1, 1)), _event(2, 2, T(2021, 1, 1), T(2021, 1, 1))]
+    second = [_event(3, 1, T(2021, 1, 2), T(2021, 1, 2)), _event(4, 1, T(2021, 1, 2), T(2021, 1, 2), name="view")]
+
+    def report():
+        return device_event_counts_of(jobs.read_landing(spark, landing, schema_of("app_events")))
+
+    spark.createDataFrame(first, schema_of("app_events")).write.parquet(landing, mode="append")
+    jobs.start_keyed_report(report(), ["event_name"], result, checkpoint).awaitTermination()
+    spark.createDataFrame(second, schema_of("app_events")).write.parquet(landing, mode="append")
+
+    upsert = jobs._upsert_batch(result, ["event_name"])
+    crashed = []
+
+    def crash_after_writing(batch, batch_id):
+        upsert(batch, batch_id)
+        crashed.append(batch_id)
+        raise RuntimeError("stopped after the sink wrote, before the batch was committed")
+
+    crashing = (report().writeStream.outputMode("update").foreachBatch(crash_after_writing)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    try:
+        crashing.awaitTermination()
+    except StreamingQueryException:
+        pass
+    assert crashed == [1]
+    jobs.start_keyed_report(report(), ["event_name"], result, checkpoint).awaitTermination()
+    got = {tuple(r) for r in jobs.read_result(spark, result).collect()}
+    assert got == {("login", 3), ("view", 1)}
