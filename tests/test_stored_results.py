@@ -166,3 +166,27 @@ def test_stream_restart_after_a_crash_inside_a_batch_counts_once(spark, tmp_path
     jobs.start_keyed_report(report(), ["event_name"], result, checkpoint).awaitTermination()
     got = {tuple(r) for r in jobs.read_result(spark, result).collect()}
     assert got == {("login", 3), ("view", 1)}
+
+
+def test_scheduled_run_resumes_after_a_failed_report(spark, data_dir, tmp_path):
+    import pytest
+
+    root = f"{data_dir}/sf0.001"
+    calls = []
+
+    def flaky(s, r):
+        calls.append("flaky")
+        if calls.count("flaky") == 1:
+            raise RuntimeError("the first attempt of this report stops")
+        return hr.wage_band_outliers(s, r)
+
+    def steady(s, r):
+        calls.append("steady")
+        return hr.distinct_staff_rows(s, r)
+
+    reports = {"flaky": flaky, "steady": steady}
+    with pytest.raises(RuntimeError):
+        run_reports(spark, root, reports, str(tmp_path), run_id="nightly", parallelism=1)
+    log = run_reports(spark, root, reports, str(tmp_path), run_id="nightly", parallelism=1)
+    assert sorted(r["report"] for r in log.collect()) == ["flaky", "steady"]
+    assert calls == ["flaky", "steady", "flaky"]
