@@ -9,6 +9,8 @@ retry writes a fresh one.
 
 Reports are submitted from a few threads at once, so that small reports fill
 the cluster while large ones run; Spark schedules their jobs side by side.
+A report that fails does not stop the others: the run writes every report it
+can and then raises :class:`ReportRunError` naming the failed ones.
 """
 
 from __future__ import annotations
@@ -29,6 +31,16 @@ Report = Callable[[SparkSession, str], DataFrame]
 _LOG_SCHEMA = "report string, path string, rows bigint, finished_at timestamp_ntz"
 
 
+class ReportRunError(RuntimeError):
+    """Some reports of a run failed; the others are written and logged."""
+
+    def __init__(self, run_dir: str, failures: Mapping[str, BaseException]):
+        self.failures = dict(failures)
+        names = ", ".join(sorted(failures))
+        super().__init__(f"reports failed in {run_dir}: {names}; run again with the same run id to resume")
+        self.__cause__ = next(iter(failures.values()))
+
+
 def _completed(spark: SparkSession, log_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{log_dir}/*")
@@ -61,7 +73,10 @@ def run_reports(spark: SparkSession, root: str, reports: Mapping[str, Report], o
 
     pending = [name for name in reports if name not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run_one, pending))
+        futures = {name: pool.submit(run_one, name) for name in pending}
+    failed = {name: f.exception() for name, f in futures.items() if f.exception() is not None}
+    if failed:
+        raise ReportRunError(run_dir, failed)
     return spark.read.schema(_LOG_SCHEMA).parquet(f"{log_dir}/*")
 
 

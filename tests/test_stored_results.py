@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 
-from tabulon.plans.bundle import run_reports
+from tabulon.plans.bundle import ReportRunError, run_reports
 from tabulon.plans import hr
 from tabulon.sinks.versioned import VersionedTable, keep_first_by_key, replace_by_key
 from tabulon.streaming import jobs
@@ -185,8 +185,9 @@ def test_scheduled_run_resumes_after_a_failed_report(spark, data_dir, tmp_path):
         return hr.distinct_staff_rows(s, r)
 
     reports = {"flaky": flaky, "steady": steady}
-    with pytest.raises(RuntimeError):
+    with pytest.raises(ReportRunError) as failure:
         run_reports(spark, root, reports, str(tmp_path), run_id="nightly", parallelism=1)
+    assert set(failure.value.failures) == {"flaky"}
     log = run_reports(spark, root, reports, str(tmp_path), run_id="nightly", parallelism=1)
     assert sorted(r["report"] for r in log.collect()) == ["flaky", "steady"]
     assert calls == ["flaky", "steady", "flaky"]
