@@ -73,3 +73,16 @@ def test_gap_aggregates_before_the_join(spark, data_dir):
     plan = optimized_of(ALL_REPORTS["department_top_salary_gap"](spark, f"{data_dir}/sf0.001"))
     join_at = plan.find("Join")
     assert "Aggregate" in plan[join_at:], plan
+
+
+@pytest.mark.parametrize("name", sorted(ALL_REPORTS))
+def test_no_pair_joins_and_no_unreduced_single_task(spark, data_dir, name):
+    df = ALL_REPORTS[name](spark, f"{data_dir}/sf0.001")
+    plan = plan_of(df)
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate" in lines[i - 1], (name, lines[i - 1])
+            assert "partial_" in lines[i + 1], (name, lines[i + 1])
