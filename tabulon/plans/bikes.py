@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.calendar import year_month
 from tabulon.functions.numeric import exact_mean
 from tabulon.functions.ordering import ascending, descending
-from tabulon.operators.counts import counts_by, distinct_keys_per_year_month
+from tabulon.operators.counts import counts_by
 from tabulon.operators.extremes import latest_time_per_key
 from tabulon.sources.tables import load
 
@@ -57,9 +58,10 @@ ORDER BY last_used DESC NULLS FIRST, bike_number NULLS LAST
 
 
 def monthly_distinct_bikes(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct bikes per ``YYYY-MM`` of trip start, open trips included; by month."""
-    out = distinct_keys_per_year_month(load(spark, root, "bike_trips"), ["bike_number"],
-                                       "start_time", "bike_count")
+    """Distinct non-NULL bike numbers per ``YYYY-MM`` of trip start, open trips included; by month."""
+    trips = load(spark, root, "bike_trips")
+    out = (trips.groupBy(year_month("start_time").alias("year_month"))
+           .agg(F.count_distinct("bike_number").alias("bike_count")))
     return out.orderBy(ascending("year_month"))
 
 
