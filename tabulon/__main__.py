@@ -3,6 +3,7 @@
     python -m tabulon list
     python -m tabulon run REPORT --root TABLES --out FOLDER [--master local[8]]
     python -m tabulon bundle --root TABLES --out FOLDER [--only hr] [--run-id ID]
+    python -m tabulon explain REPORT --root TABLES
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the batch reports")
     run = sub.add_parser("run", help="compute one report and write it as Parquet")
     run.add_argument("report", choices=sorted(ALL_REPORTS))
+    explain = sub.add_parser("explain", help="print the formatted physical plan of one report")
+    explain.add_argument("report", choices=sorted(ALL_REPORTS))
+    explain.add_argument("--root", required=True, help="folder holding <table>.parquet")
+    explain.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    explain.add_argument("--large-input", action="store_true",
+                         help="shuffle and split settings for inputs of many terabytes")
     bundle = sub.add_parser("bundle", help="compute a set of reports, resumable by run id")
     bundle.add_argument("--only", choices=["hr", "all"], default="all")
     bundle.add_argument("--run-id")
@@ -38,6 +45,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}\t{summary}")
         return 0
     spark = build_session(master=args.master, large_input=args.large_input)
+    if args.command == "explain":
+        ALL_REPORTS[args.report](spark, args.root).explain("formatted")
+        return 0
     if args.command == "run":
         ALL_REPORTS[args.report](spark, args.root).write.parquet(f"{args.out.rstrip('/')}/{args.report}")
         return 0

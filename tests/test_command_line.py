@@ -25,3 +25,8 @@ def test_work_dir_comes_from_the_session(spark):
     folder = work_dir(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     assert folder == (configured.rstrip("/") if configured else spark.sparkContext.getCheckpointDir().rstrip("/"))
+
+
+def test_explain_prints_the_plan(spark, data_dir, capsys):
+    assert main(["explain", "wage_band_outliers", "--root", f"{data_dir}/sf0.001"]) == 0
+    assert "PushedFilters" in capsys.readouterr().out
