@@ -191,3 +191,19 @@ def test_scheduled_run_resumes_after_a_failed_report(spark, data_dir, tmp_path):
     log = run_reports(spark, root, reports, str(tmp_path), run_id="nightly", parallelism=1)
     assert sorted(r["report"] for r in log.collect()) == ["flaky", "steady"]
     assert calls == ["flaky", "steady", "flaky"]
+
+
+def test_salary_deliveries_landing_as_files(spark, tmp_path):
+    from tabulon.streaming.salary_snapshot import current_salary_stream
+
+    schema = schema_of("salary_history")
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    deliveries = [[(1, "A", "B", 1, 100), (2, "C", "D", 1, 50)],
+                  [(1, "A", "B", 2, 90), (2, "C", "D", 2, None)],
+                  [(1, "A", "B", 2, 90), (2, "C", "D", 2, None)],
+                  [(1, "A", "B", 3, 100), (3, "E", "F", None, 10)]]
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).write.parquet(landing, mode="append")
+        current_salary_stream(spark, landing, table, checkpoint).awaitTermination()
+    got = VersionedTable(spark, table).read().collect()
+    assert as_bag(got) == as_bag([(1, "A", "B", 3, 100), (2, "C", "D", 2, None), (3, "E", "F", None, 10)])
