@@ -22,12 +22,27 @@ from tabulon.session import work_dir
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def _planned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``; for scans, filters and aggregates it bounds the rows from above."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` materialised in the checkpoint folder, marked for broadcast if it has at most ``max_rows`` rows.
 
-    Needs ``spark.checkpoint.dir`` (a folder every executor can reach); see
-    :func:`tabulon.session.work_dir`.
+    When Catalyst's own estimate already puts ``df`` under the session's
+    broadcast threshold, ``df`` is returned as it is and Spark broadcasts it
+    by itself; nothing is measured.  Needs ``spark.checkpoint.dir`` (a folder
+    every executor can reach) otherwise; see :func:`tabulon.session.work_dir`.
     """
+    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "-1")
+                    .rstrip("b").rstrip("B") or -1)
+    planned = _planned_bytes(df)
+    if max_rows > 0 and threshold > 0 and planned is not None and planned <= threshold:
+        return df
     work_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     if stored.limit(max_rows + 1).count() <= max_rows:
