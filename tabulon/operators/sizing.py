@@ -38,8 +38,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     by itself; nothing is measured.  Needs ``spark.checkpoint.dir`` (a folder
     every executor can reach) otherwise; see :func:`tabulon.session.work_dir`.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "-1")
-                    .rstrip("b").rstrip("B") or -1)
+    # Read without a fallback: a fallback would hide Spark's own default.
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") or "-1"
+    threshold = int(setting.lower().rstrip("b") or -1)
     planned = _planned_bytes(df)
     if max_rows > 0 and threshold > 0 and planned is not None and planned <= threshold:
         return df
