@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     bundle = sub.add_parser("bundle", help="compute a set of reports, resumable by run id")
     bundle.add_argument("--only", choices=["hr", "all"], default="all")
     bundle.add_argument("--run-id")
-    bundle.add_argument("--parallelism", type=int, default=4)
+    bundle.add_argument("--parallelism", type=int, default=8)
     for command in (run, bundle):
         command.add_argument("--root", required=True, help="folder holding <table>.parquet")
         command.add_argument("--out", required=True, help="folder for the results")

@@ -7,8 +7,10 @@ driver or a cancelled schedule resumes where it stopped.  Nothing is
 overwritten or deleted: an attempt cut short leaves an unlisted folder and the
 retry writes a fresh one.
 
-Reports are submitted from a few threads at once, so that small reports fill
-the cluster while large ones run; Spark schedules their jobs side by side.
+Reports are submitted from several threads at once, so that small reports
+fill the cluster while large ones run; Spark schedules their jobs side by side
+(with ``spark.scheduler.mode=FAIR``, as :func:`tabulon.session.build_session`
+sets it, no large report starves the others).
 A report that fails does not stop the others: the run writes every report it
 can and then raises :class:`ReportRunError` naming the failed ones.
 """
@@ -51,7 +53,7 @@ def _completed(spark: SparkSession, log_dir: str) -> DataFrame | None:
 
 
 def run_reports(spark: SparkSession, root: str, reports: Mapping[str, Report], out_dir: str,
-                run_id: str | None = None, parallelism: int = 4) -> DataFrame:
+                run_id: str | None = None, parallelism: int = 8) -> DataFrame:
     """Compute ``reports`` over the tables in ``root`` and write each one; return the run log.
 
     The log has one row per written report: ``report``, ``path``, ``rows``

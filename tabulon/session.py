@@ -12,6 +12,8 @@ _RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Scheduled runs submit several reports at once; share the cluster fairly.
+    "spark.scheduler.mode": "FAIR",
     # Measured broadcast sides are checkpointed; remove their files once unreferenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
