@@ -26,8 +26,10 @@ def test_no_python_in_any_report(spark, data_dir, name):
                                   "top_paid_worker_per_department", "current_title_per_worker"])
 def test_top_row_per_key_is_limited_before_the_shuffle(spark, data_dir, name):
     df = ALL_REPORTS[name](spark, f"{data_dir}/sf0.001")
-    df.collect()
-    assert "WindowGroupLimit" in plan_of(df)
+    lines = plan_of(df).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    assert partial and partial[0] > shuffle, "the per-key limit must run before the shuffle"
 
 
 @pytest.mark.parametrize("name", ["top_products_revenue_h1", "top_listing_in_type",
