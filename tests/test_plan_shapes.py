@@ -88,3 +88,11 @@ def test_no_pair_joins_and_no_unreduced_single_task(spark, data_dir, name):
         if "Exchange SinglePartition" in line:
             assert "HashAggregate" in lines[i - 1], (name, lines[i - 1])
             assert "partial_" in lines[i + 1], (name, lines[i + 1])
+
+
+@pytest.mark.parametrize("name", ["salary_vs_department_avg", "above_department_avg",
+                                  "top_earner_titles", "top_earner_titles_all_workers"])
+def test_small_sides_are_broadcast(spark, data_dir, name):
+    plan = plan_of(ALL_REPORTS[name](spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
