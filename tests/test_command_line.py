@@ -30,3 +30,37 @@ def test_work_dir_comes_from_the_session(spark):
 def test_explain_prints_the_plan(spark, data_dir, capsys):
     assert main(["explain", "wage_band_outliers", "--root", f"{data_dir}/sf0.001"]) == 0
     assert "PushedFilters" in capsys.readouterr().out
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    master = "yarn"
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _ClusterSession:
+    conf = _Conf()
+    sparkContext = _Context()
+
+
+def test_work_dir_refuses_a_cluster_without_a_shared_folder():
+    import pytest
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_dir(_ClusterSession())
+
+
+def test_reports_read_catalog_tables(spark, data_dir):
+    from tabulon.sources.tables import load
+    from tabulon.plans import hr
+    load(spark, f"{data_dir}/sf0.001", "staff").createOrReplaceTempView("staff")
+    try:
+        assert load(spark, None, "staff").count() == load(spark, f"{data_dir}/sf0.001", "staff").count()
+        assert hr.wage_band_outliers(spark, None).count() == hr.wage_band_outliers(spark, f"{data_dir}/sf0.001").count()
+    finally:
+        spark.catalog.dropTempView("staff")
