@@ -97,6 +97,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: floa
                     (passes * F.col("size") + F.least("size", F.greatest(F.lit(0), rest))).alias("taken")))
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5,
+                    max_repeats: float = 2.0, seed: int = 0) -> DataFrame:
+    """``docs``, all columns, with each row as often as the mix takes it.
+
+    Documents stay whole: one that is cut is in the mix if half of it is.
+    Documents without words are left out.  Rows that share an id are taken alike.
+    """
+    mix = mix_sources(docs, weights, share, max_repeats, seed).where("size > 0")
+    times = (mix.groupBy(F.col("doc_id").alias("of_doc")).agg(F.max(F.round(F.col("taken") / F.col("size"))).alias("times"))
+             .where("times > 0").checkpoint())
+    rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"))
+    return (rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("of_doc")))
+            .select(F.explode(F.array_repeat("row", F.col("times").cast("int"))).alias("row")).select("row.*"))
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken of every document of the ``documents`` table, its sources weighing 5, 2, 1 in turn."""
     return (mix_sources(load(spark, root, "documents"))

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from tabulon.llm.labelled import Logistic, is_held_out, labelled_sample
 from tabulon.llm.texts import text_or_empty
@@ -135,14 +136,13 @@ def learn_stems(sample: DataFrame, most: int = LEARNT_STEMS) -> dict[str, str]:
     return {row.stem: "I" for row in stems.select("stem").collect()}
 
 
-def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) for every document, whole texts read.
+def learn_toxicity(sample: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text to its toxicity, from 0 to 1.
 
-    ``sample`` holds labelled documents (``doc_id``, ``text``, ``label`` 1 for
-    toxic), few enough for their clause counts to fit on the driver.  A NULL
-    or empty text matches no clause and gets the lowest score.  Without
-    labelled documents the opening words alone decide.  Other columns of
-    ``docs`` are not read.
+    ``sample`` holds labelled documents (``text``, ``label`` 1 for toxic),
+    few enough for their clause counts to fit on the driver.  Without any, the
+    opening words alone decide.  A NULL or empty text matches no clause and
+    gets the lowest score.
     """
     stems = learn_stems(sample)
 
@@ -153,18 +153,28 @@ def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
             yield pd.DataFrame({"label": batch["label"], "kinds": counts})
 
     rows = sample.select("label", "text").mapInPandas(kinds, "label int, kinds array<int>").collect()
-    # One made-up document of each kind keeps the weights sound when few are labelled.
+    # One made-up document of each common kind keeps the weights sound when few are labelled.
     counts = np.array([row.kinds for row in rows] + [[0] * len(KINDS), *np.eye(len(KINDS), dtype=int)[:3].tolist()])
     model = Logistic(_features(counts), np.array([row.label for row in rows] + [0, 1, 1, 1]), penalty=0.1)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon = Lexicon(stems)
-        for batch in batches:
-            found = np.array([clause_kinds(text, lexicon) for text in batch["text"]]).reshape(-1, len(KINDS))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model(_features(found))})
+        for texts in batches:
+            found = np.array([clause_kinds(text, lexicon) for text in texts]).reshape(-1, len(KINDS))
+            yield pd.Series(model(_features(found)))
+
+    scored = F.pandas_udf(score, "double", PandasUDFType.SCALAR_ITER)
+    return lambda text: scored(text_or_empty(text))
+
+
+def score_toxicity(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` of every document, whole texts read; see :func:`learn_toxicity`."""
+    return docs.select("doc_id", learn_toxicity(sample)(F.col("text")).alias("score"))
+
 
-    return (docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
-            .mapInPandas(score, docs.select("doc_id", F.lit(0.0).alias("score")).schema))
+def without_toxic(docs: DataFrame, sample: DataFrame, score: float = 0.7) -> DataFrame:
+    """``docs``, all columns, without those that score ``score`` or more."""
+    return docs.where(learn_toxicity(sample)(F.col("text")) < score)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
