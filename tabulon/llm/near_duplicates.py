@@ -36,8 +36,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Shingles are numbers of so many bits.
 HASH_BITS = 52
-# Rarity is counted for so many groups of shingles; the counts are sent to every task.
-RARITY_BITS = 18
 # Documents of a cluster that one task compares with as many others.
 BLOCK_DOCS = 64
 BITMAP_BITS = 1024
@@ -118,8 +116,11 @@ def set_ids(docs: DataFrame) -> DataFrame:
 
 
 def _by_range(keys: np.ndarray, entries: np.ndarray, lengths: np.ndarray, shingles: np.ndarray,
-              parts: int) -> Iterator[dict]:
-    """Rows that carry the entries of each key in 0..parts-1, with the shingles that belong to them."""
+              parts: int, high: str = "<u2") -> Iterator[dict]:
+    """Rows that carry the entries of each key in 0..parts-1, with the shingles that belong to them.
+
+    Shingles are split into their low 32 bits and, as the type ``high``, the rest.
+    """
     order = np.argsort(keys, kind="stable")
     per_part = np.bincount(keys, minlength=parts)
     starts = np.cumsum(lengths) - lengths
@@ -132,24 +133,26 @@ def _by_range(keys: np.ndarray, entries: np.ndarray, lengths: np.ndarray, shingl
         if last > first:
             piece = shingles[first_shingle:last_shingle]
             yield {"part": part, "entries": entries[first:last].tobytes(),
-                   "low": piece.astype("<u4").tobytes(), "high": (piece >> np.uint64(32)).astype("<u2").tobytes()}
+                   "low": piece.astype("<u4").tobytes(), "high": (piece >> np.uint64(32)).astype(high).tobytes()}
         first, first_shingle = last, last_shingle
 
 
 _PACKED = "part int, entries binary, low binary, high binary"
 
 
-def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(rows: pd.DataFrame, high: str = "<u2") -> tuple[np.ndarray, np.ndarray]:
     entries = np.frombuffer(b"".join(rows["entries"]), _ENTRY)
     low = np.frombuffer(b"".join(rows["low"]), "<u4").astype(np.uint64)
-    return entries, low | np.frombuffer(b"".join(rows["high"]), "<u2").astype(np.uint64) << np.uint64(32)
+    return entries, low | np.frombuffer(b"".join(rows["high"]), high).astype(np.uint64) << np.uint64(32)
 
 
 def sets_that_may_link(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The distinct shingle sets of which enough also occurs in others.
 
     Columns: ``set_id``, ``size`` (all shingles of the set) and ``shingles``
-    (those that occur in other sets too, as ascending 64-bit numbers).
+    (those that occur in other sets too, the rarest first).  The number of a
+    shingle holds its rarity in the bits above :data:`HASH_BITS`, so rarity
+    is the same in every set and ascending numbers are in its order.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, (partitions - 1).bit_length()))
@@ -179,16 +182,20 @@ def sets_that_may_link(docs: DataFrame, similarity: int = SIMILARITY) -> DataFra
         shingles = shingles[np.repeat(first, entries["here"])]
         entries = entries[first].copy()
         order = np.argsort(shingles)
-        same = np.diff(shingles[order]) == 0
-        shared = np.zeros(len(shingles), bool)
-        shared[order[1:][same]] = shared[order[:-1][same]] = True
+        # How many sets hold each shingle: the length of its run in ascending order.
+        runs = np.unique(shingles, return_counts=True)[1]
+        holders = np.empty(len(shingles), np.int64)
+        holders[order] = np.repeat(runs, runs)
+        shared = holders > 1
         owner = np.repeat(np.arange(len(entries)), entries["here"])
         entries["shared"] = np.bincount(owner[shared], minlength=len(entries))
-        full = shingles[shared] | np.uint64(int(rows["part"].iloc[0]) << rest)
-        return pd.DataFrame(_by_range(entries["set_id"] % parts, entries, entries["shared"].astype(np.int64), full, parts))
+        rarity = (8 * np.log2(holders[shared])).astype(np.uint64) << np.uint64(HASH_BITS)
+        full = shingles[shared] | np.uint64(int(rows["part"].iloc[0]) << rest) | rarity
+        return pd.DataFrame(_by_range(entries["set_id"] % parts, entries, entries["shared"].astype(np.int64), full,
+                                      parts, high="<u4"), columns=["part", "entries", "low", "high"])
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        entries, shingles = _unpacked(rows)
+        entries, shingles = _unpacked(rows, high="<u4")
         ids, place = np.unique(entries["set_id"], return_inverse=True)
         shared = np.bincount(place, entries["shared"]).astype(np.int64)
         sizes = np.zeros(len(ids), np.int64)
@@ -286,24 +293,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     spark = docs.sparkSession
     work_dir(spark)
     sets = sets_that_may_link(docs, similarity).checkpoint()
-    group_of = F.expr(f"cast(shiftright(shingle, {HASH_BITS - RARITY_BITS}) as int)")
-    counted = (sets.select(F.explode("shingles").alias("shingle")).groupBy(group_of.alias("place")).count().toPandas())
-    rarity = np.zeros(1 << RARITY_BITS, np.int64)
-    rarity[counted["place"].to_numpy(int)] = counted["count"].to_numpy(int)
-    common = spark.sparkContext.broadcast(rarity)
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            chosen = []
-            for size, shingles in zip(batch["size"], batch["shingles"], strict=True):
-                # Shingles of no other set are rarer still and take the first places.
-                places = size - -(-similarity * size // 100) + 1 - (size - len(shingles))
-                order = np.lexsort((shingles, common.value[shingles >> (HASH_BITS - RARITY_BITS)]))
-                chosen.append(shingles[order[:places]])
-            yield pd.DataFrame({"set_id": np.repeat(batch["set_id"].to_numpy(), [len(c) for c in chosen]),
-                                "shingle": np.concatenate(chosen) if chosen else []})
-
-    keys = sets.mapInPandas(rarest, "set_id long, shingle long").checkpoint()
+    # Shingles of no other set are rarer still and take the first places.
+    places = F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + 1 - (F.col("size") - F.size("shingles"))
+    keys = sets.select("set_id", F.explode(F.slice("shingles", F.lit(1), places.cast("int"))).alias("shingle"))
     firsts = keys.groupBy("shingle").agg(F.min("set_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = keys.join(firsts.drop("n").checkpoint(), "shingle").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     clusters = connected_components(edges).checkpoint()
