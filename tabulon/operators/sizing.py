@@ -20,6 +20,7 @@ from tabulon.session import work_dir
 # Largest side broadcast by default: a million narrow rows is tens of
 # megabytes on every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def _planned_bytes(df: DataFrame) -> int | None:
@@ -33,19 +34,20 @@ def _planned_bytes(df: DataFrame) -> int | None:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` materialised in the checkpoint folder, marked for broadcast if it has at most ``max_rows`` rows.
 
+    It must also take at most :data:`MAX_BROADCAST_BYTES`, written as text.
     When Catalyst's own estimate already puts ``df`` under the session's
     broadcast threshold, ``df`` is returned as it is and Spark broadcasts it
     by itself; nothing is measured.  Needs ``spark.checkpoint.dir`` (a folder
-    every executor can reach) otherwise; see :func:`tabulon.session.work_dir`.
+    every executor can reach) at every size; see :func:`tabulon.session.work_dir`.
     """
-    # Read without a fallback: a fallback would hide Spark's own default.
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") or "-1"
-    threshold = int(setting.lower().rstrip("b") or -1)
+    work_dir(df.sparkSession)
+    # Spark's own reading of the setting, which may be written like 10m or 100MB.
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     planned = _planned_bytes(df)
     if max_rows > 0 and threshold > 0 and planned is not None and planned <= threshold:
         return df
-    work_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
-    if stored.limit(max_rows + 1).count() <= max_rows:
+    rows, size = stored.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)
     return stored
