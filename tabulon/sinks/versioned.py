@@ -6,13 +6,17 @@ snapshot, combine it with the new rows (anti-join plus union, or first row
 per key), and write the result as a new snapshot.  A snapshot becomes visible
 only when its row is appended to the commit log, after its files are
 complete, so a job stopped half-way leaves the table unchanged.  Nothing is
-ever overwritten or deleted: each attempt writes to a fresh folder, and a
-retried commit of the same version produces the same rows.
+ever overwritten or deleted: each attempt writes to a fresh folder.
+
+Every commit builds on the newest snapshot and takes the next version number,
+whoever writes it, so streams, restarted streams and merges by hand can take
+turns on one table.  A stream's commits also name the stream and its batch;
+by that pair a batch that is delivered again is recognised and left out.
 
 Layout under the table path::
 
     snapshots/v=<version>/<attempt>/   one full snapshot per commit
-    _commits/<entry>/                  Parquet log: version, path, label, committed_at
+    _commits/<entry>/                  Parquet log: version, path, label, writer, batch, committed_at
 
 A table has one writer at a time (a stream's micro-batches, or one merge
 job).  Every reader lists the whole log, which suits tables committed up to
@@ -23,7 +27,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -33,7 +37,8 @@ from pyspark.sql import functions as F
 from tabulon.operators.extremes import first_per_key
 from tabulon.operators.sizing import broadcast_if_small
 
-_LOG_SCHEMA = "version bigint, path string, label string, committed_at timestamp_ntz"
+_LOG_SCHEMA = ("version bigint, path string, label string, writer string, batch bigint, "
+               "committed_at timestamp_ntz")
 
 
 class Snapshot(NamedTuple):
@@ -75,21 +80,55 @@ class VersionedTable:
             return set()
         return {r["label"] for r in log.select("label").distinct().collect() if r["label"] is not None}
 
+    def has_batch(self, writer: str | None, batch: int) -> bool:
+        """Whether ``batch`` of the stream ``writer`` is already part of the table."""
+        log = self._log()
+        return log is not None and not log.where(
+            F.col("writer").eqNullSafe(F.lit(writer)) & (F.col("batch") == batch)).isEmpty()
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame | None:
         """The rows of ``snapshot`` (default: the latest); None for a table never committed."""
         snapshot = snapshot or self.latest()
         return None if snapshot is None else self.spark.read.parquet(snapshot.path)
 
-    def commit(self, rows: DataFrame, version: int, label: str | None = None) -> Snapshot:
+    def commit(self, rows: DataFrame, version: int, label: str | None = None,
+               writer: str | None = None, batch: int | None = None) -> Snapshot:
         """Write ``rows`` as snapshot ``version`` and make it visible."""
         target = f"{self.path}/snapshots/v={version:020d}/{uuid.uuid4().hex}"
         rows.write.parquet(target)
-        entry = [(version, target, label, datetime.datetime.now())]
+        entry = [(version, target, label, writer, batch, datetime.datetime.now())]
         # One folder per log entry: no two commits ever share a job's temporary files.
         self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.parquet(
             f"{self.log_path}/{uuid.uuid4().hex}")
         return Snapshot(version, target)
 
+    def update(self, combine: Callable[[DataFrame | None], DataFrame], label: str | None = None,
+               writer: str | None = None, batch: int | None = None) -> Snapshot:
+        """Commit what ``combine`` makes of the newest rows (None before the first commit) as the next version."""
+        latest = self.latest()
+        current = None if latest is None else self.read(latest)
+        return self.commit(combine(current), 0 if latest is None else latest.version + 1, label, writer, batch)
+
+
+def upsert_each_batch(path: str, combine: Callable[[DataFrame | None, DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that merges each micro-batch into the table at ``path`` once.
+
+    ``combine`` gets the stored rows and the batch.  The writer is the query
+    id, which Spark keeps in the checkpoint: it outlasts restarts, and a new
+    checkpoint has a new one.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(batch.sparkSession, path)
+        writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = batch.persist()
+        try:
+            # A replayed batch is computed too: Spark rebuilds the stream's state by it.
+            if batch.count() and not table.has_batch(writer, batch_id):
+                table.update(lambda current: combine(current, batch), writer=writer, batch=batch_id)
+        finally:
+            batch.unpersist()
+    return write
+
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed: Sequence[str]) -> Column:
     condition = None

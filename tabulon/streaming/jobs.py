@@ -10,8 +10,9 @@ into a :class:`~tabulon.sinks.versioned.VersionedTable`.
   result group (per distinct user triple for the distinct-user report); use
   the RocksDB state store provider for large state.
 * Restarting from the checkpoint resumes after the last committed batch.  A
-  batch that ran but was not committed runs again with the same id and
-  writes the same snapshot, so nothing is counted twice.
+  batch whose result was stored before the stop is recognised and left out,
+  so nothing is counted twice.  A new checkpoint reads the landing folder
+  anew and brings the stored result up to date again.
 * ``max_files_per_trigger`` bounds each micro-batch, so a first run over a
   large backlog proceeds in steps that each commit (``availableNow`` keeps
   the bound).
@@ -33,7 +34,7 @@ from pyspark.sql.types import StructType
 from tabulon.functions.calendar import date_part
 from tabulon.plans.app_events import device_event_counts_of
 from tabulon.plans.bikes import last_return_per_bike
-from tabulon.sinks.versioned import VersionedTable, replace_by_key
+from tabulon.sinks.versioned import VersionedTable, replace_by_key, upsert_each_batch
 from tabulon.sources.tables import schema_of
 
 
@@ -55,18 +56,7 @@ def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkS
 
 
 def _upsert_batch(path: str, keys: Sequence[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, path)
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            base = table.latest(before=batch_id)
-            current = table.read(base) if base else None
-            table.commit(replace_by_key(current, batch, keys), batch_id, label=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
-    return write
+    return upsert_each_batch(path, lambda current, batch: replace_by_key(current, batch, keys))
 
 
 def start_keyed_report(report: DataFrame, keys: Sequence[str], result_path: str, checkpoint: str,

@@ -19,18 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.plans.hr import SALARY_COLUMNS, current_salary_order
-from tabulon.sinks.versioned import Snapshot, VersionedTable, keep_first_by_key
+from tabulon.sinks.versioned import Snapshot, VersionedTable, keep_first_by_key, upsert_each_batch
 from tabulon.sources.tables import schema_of
 
 
+def _merged(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return keep_first_by_key(current, batch.select(*SALARY_COLUMNS), ["id"], current_salary_order())
+
+
 def merge_salary_batch(spark: SparkSession, batch: DataFrame, table_path: str,
                        batch_name: str) -> Snapshot:
     """Merge one delivered batch of salary records into the table at ``table_path``."""
-    table = VersionedTable(spark, table_path)
-    latest = table.latest()
-    current = table.read(latest) if latest else None
-    merged = keep_first_by_key(current, batch.select(*SALARY_COLUMNS), ["id"], current_salary_order())
-    return table.commit(merged, 0 if latest is None else latest.version + 1, label=batch_name)
+    return VersionedTable(spark, table_path).update(lambda current: _merged(current, batch), label=batch_name)
 
 
 def merge_salary_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]],
@@ -50,30 +50,15 @@ def current_salary_stream(spark: SparkSession, landing: str, table_path: str, ch
                           available_now: bool = True) -> StreamingQuery:
     """Merge salary deliveries as they land in ``landing`` into the table at ``table_path``.
 
-    Each micro-batch is merged like :func:`merge_salary_batch` and committed
-    as the snapshot whose version is the batch id, on top of the newest
-    snapshot before it; a batch replayed after a stop therefore writes the
-    same snapshot again, and the checkpoint makes sure no delivered file is
-    skipped or merged twice.
+    Each micro-batch is merged like :func:`merge_salary_batch`, on top of the
+    newest snapshot, so a table can be fed both ways.  The checkpoint makes
+    sure that no delivered file is skipped or merged twice.
     """
     reader = spark.readStream.schema(schema_of("salary_history"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(landing).select(*SALARY_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_path)
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            base = table.latest(before=batch_id)
-            current = table.read(base) if base else None
-            merged = keep_first_by_key(current, batch, ["id"], current_salary_order())
-            table.commit(merged, batch_id, label=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = (records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    writer = (records.writeStream.foreachBatch(upsert_each_batch(table_path, _merged)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -207,3 +207,34 @@ def test_salary_deliveries_landing_as_files(spark, tmp_path):
         current_salary_stream(spark, landing, table, checkpoint).awaitTermination()
     got = VersionedTable(spark, table).read().collect()
     assert as_bag(got) == as_bag([(1, "A", "B", 3, 100), (2, "C", "D", 2, None), (3, "E", "F", None, 10)])
+
+
+def test_salary_table_fed_by_hand_and_by_a_stream_keeps_every_record(spark, tmp_path):
+    from tabulon.streaming.salary_snapshot import current_salary_stream
+
+    schema = schema_of("salary_history")
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+
+    def record(i):
+        return spark.createDataFrame([(i, "A", "B", 1, 100)], schema)
+
+    merge_salary_batches(spark, [("one", record(1)), ("two", record(2))], table)
+    for i in (3, 4):
+        record(i).write.parquet(landing, mode="append")
+        current_salary_stream(spark, landing, table, checkpoint).awaitTermination()
+        assert {r["id"] for r in VersionedTable(spark, table).read().collect()} == set(range(1, i + 1))
+    out = merge_salary_batches(spark, [("batch-0", record(5))], table)
+    assert {r["id"] for r in out.collect()} == {1, 2, 3, 4, 5}
+
+
+def test_new_checkpoint_on_a_stored_result_brings_it_up_to_date(spark, tmp_path):
+    def trip(i, bike, hour):
+        return (i, bike, T(2012, 1, 1), T(2012, 1, 1, hour), 60, "A", "B", "Member", T(2012, 1, 2))
+
+    landing, result = str(tmp_path / "landing"), str(tmp_path / "result")
+    for checkpoint, rows in (("old", [trip(1, "W1", 4)]), ("old", [trip(2, "W1", 5)]),
+                             ("new", [trip(3, "W1", 9), trip(4, "W2", 1)])):
+        spark.createDataFrame(rows, schema_of("bike_trips")).write.mode("append").parquet(landing)
+        jobs.bike_last_return_stream(spark, landing, result, str(tmp_path / checkpoint)).awaitTermination()
+    assert {tuple(r) for r in jobs.read_result(spark, result).collect()} == {
+        ("W1", T(2012, 1, 1, 9)), ("W2", T(2012, 1, 1, 1))}
