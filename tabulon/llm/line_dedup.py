@@ -5,24 +5,28 @@ more.  A line that matches an earlier one, in order of document and line, is a
 repeat.  Lines of equal words are folded first, each task on its own, so a line
 that stands in a third of all documents is one row per task.  Then the words of
 each line are ordered by rarity over the whole collection: matching lines must
-share a word among their rarest ones, at places that still leave room for
-enough others, and must be of similar length.  Only such pairs are verified.
+share some of their rarest ones, at places that still leave room for enough
+others, and must be of similar length.  Only such pairs are verified.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm.texts import ascii_lower, text_or_empty
+from tabulon.operators.sizing import broadcast_if_small
 from tabulon.session import work_dir
 from tabulon.sources.tables import load
 
 SIMILARITY = 80
 # Words are counted in so many groups; one byte of each group's rarity goes to every task.
 RARITY_GROUPS = 1 << 16
+# So many of their rarest words must two lines share to be compared.
+SHARED = 2
 # Places of lines in the collection: document id times this, plus the number of the line.
 _LINES = 1 << 32
 # Stands for a missing id: above every id.
@@ -30,53 +34,71 @@ _NO_ID = str(2**63)
 
 
 def _words(line: Column) -> Column:
-    """The distinct words of a line, as ascending 32-bit checksums."""
-    words = F.array_remove(F.split(ascii_lower(line), r"[\x20\x09-\x0D]+"), "")
-    return F.array_sort(F.array_distinct(F.transform(words, lambda word: F.hash(word))))
+    """The distinct words of a line in lower case, as ascending 32-bit checksums."""
+    words = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line: ``doc_id``, ``line_no`` from 0, its ``place`` in the collection and its ``words``."""
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(_NO_ID).cast("decimal(20,0)"))
-    return (docs.select("doc_id", F.posexplode(F.split(text_or_empty(F.col("text")), "\n")).alias("line_no", "line"))
+    lines = F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")
+    # No text is without lines.  The outer form keeps Spark from splitting each text once more to check that.
+    return (docs.select("doc_id", F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
             .select("doc_id", "line_no",
                     (number * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")).cast("decimal(32,0)").alias("place"),
-                    _words(F.col("line")).alias("words")))
+                    "words"))
 
 
 def _rarity(sets: DataFrame) -> bytes:
-    """For each group of words, how often it occurs over all sets, on a logarithmic scale."""
+    """For each group of words, how often it occurs over all sets, on a logarithmic scale up to 127."""
     scale = bytearray(RARITY_GROUPS)
     for row in sets.select(F.explode("words").alias("word")).groupBy(
             F.pmod("word", F.lit(RARITY_GROUPS)).alias("group")).count().collect():
-        scale[row["group"]] = min(255, int(8 * math.log2(row["count"] + 1)))
+        scale[row["group"]] = min(127, int(3 * math.log2(row["count"] + 1)))
     return bytes(scale)
 
 
-def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``sets`` (``line``, ``words``) whose similarity is high enough, each pair once."""
+def _rarest_first(sets: DataFrame) -> Column:
+    """The words of a set as numbers whose order puts rare words first."""
     scale = F.lit(_rarity(sets))
-    ordered = F.array_sort(F.transform("words", lambda word: F.struct(
-        F.substring(scale, F.pmod(word, F.lit(RARITY_GROUPS)) + 1, F.lit(1)).alias("rarity"), word.alias("word"))))
-    ranked = sets.select("line", F.size("words").alias("size"), ordered.alias("ordered"))
-
-    def rarest(share: float, name: str) -> DataFrame:
-        # Of so many rarest words one must be common if this share of all is.
-        places = (F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1).cast("int")
-        return (ranked.select(F.col("line").alias(name), F.col("size").alias(f"{name}_size"),
-                              F.posexplode(F.slice("ordered", F.lit(1), places)).alias(f"{name}_at", "word"))
-                .withColumn("word", F.col("word.word")))
-
-    needed = F.ceil((F.col("a_size") + F.col("b_size")) * similarity / (100 + similarity) - 1e-9)
-    possible = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    pairs = (rarest(similarity / 100, "a").join(rarest(2 * similarity / (100 + similarity), "b"), "word")
-             .where("b_size < a_size or (b_size = a_size and b < a)")
-             .where((100 * F.col("b_size") >= similarity * F.col("a_size")) & (possible >= needed))
-             .select("a", "b", "a_size", "b_size").distinct())
+
+    def ranked(word: Column) -> Column:
+        rarity = F.ascii(F.substring(scale, F.pmod(word, F.lit(RARITY_GROUPS)) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(rarity.cast("long"), 32) + word.cast("long") + F.lit(1 << 31)
+
+    return F.sort_array(F.transform("words", ranked))
+
+
+def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``sets`` (``line``, ``words``) whose similarity is high enough, each pair once.
+
+    Sets that match have at least ``similarity`` percent of the larger one in
+    common.  So if each leaves out all but :data:`SHARED` of that many of its
+    most frequent words, they still share :data:`SHARED` of the rest.  Asking
+    for more than one costs few rows and spares nearly all sets that only
+    happen to share a rare word from being compared.
+    """
+    places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + SHARED).cast("int")
+    rare = (sets.select("line", F.size("words").alias("size"), _rarest_first(sets).alias("ordered"))
+            .select("line", "size", F.posexplode_outer(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
+    a, b = rare.alias("a"), rare.alias("b")
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    needed = F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
+    # At its first shared words, a pair has room for the rest of those it needs.
+    room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at")) + SHARED - 1
+    pairs = (a.join(b, F.col("a.word") == F.col("b.word"))
+             .where((size_b < size_a) | ((size_b == size_a) & (F.col("b.line") < F.col("a.line"))))
+             .where((100 * size_b >= similarity * size_a) & (room >= needed))
+             .groupBy(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+             .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least(needed, F.lit(SHARED))).alias("least"))
+             .where("shared >= least").select("a", "b").checkpoint())
+    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    words = sets.select("line", "words").join(compared, "line", "left_semi")
     common = F.size(F.array_intersect("a_words", "b_words"))
-    return (pairs.join(sets.select(F.col("line").alias("a"), F.col("words").alias("a_words")), "a")
-            .join(sets.select(F.col("line").alias("b"), F.col("words").alias("b_words")), "b")
-            .where(100 * common >= similarity * (F.col("a_size") + F.col("b_size") - common)).select("a", "b"))
+    return (pairs.join(words.select(F.col("line").alias("a"), F.col("words").alias("a_words")), "a")
+            .join(words.select(F.col("line").alias("b"), F.col("words").alias("b_words")), "b")
+            .where(100 * common >= similarity * (F.size("a_words") + F.size("b_words") - common)).select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -89,11 +111,13 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     repeated with its id holds the same places, so its lines do not match each
     other.  An empty table has no repeats.  Only ``doc_id`` and ``text`` are read.
     """
-    work_dir(docs.sparkSession)
+    folder = f"{work_dir(docs.sparkSession)}/repeated-lines/{uuid.uuid4().hex}"
     lines = _lines(docs).where(F.size("words") > 0)
     key = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2")]
-    sets = (lines.groupBy("words").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-            .withColumn("line", F.monotonically_increasing_id()).checkpoint())
+    (lines.groupBy("words").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+     .withColumn("line", F.monotonically_increasing_id()).write.parquet(folder))
+    # A written table takes less room than a checkpoint, and each step reads only its columns.
+    sets = docs.sparkSession.read.parquet(folder)
     pairs = matching_sets(sets, similarity).checkpoint()
     firsts = sets.select(F.col("line").alias("b"), "first")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
