@@ -30,6 +30,9 @@ from tabulon.session import work_dir
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+# Session setting that names the run to start or to resume.
+RUN_ID_SETTING = "spark.tabulon.runId"
+
 _LOG_SCHEMA = "report string, path string, rows bigint, finished_at timestamp_ntz"
 
 
@@ -82,11 +85,20 @@ def run_reports(spark: SparkSession, root: str, reports: Mapping[str, Report], o
     return spark.read.schema(_LOG_SCHEMA).parquet(f"{log_dir}/*")
 
 
-def hr_report_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """One scheduled run of every HR report, written under the session's shared work folder."""
-    return run_reports(spark, root, HR_REPORTS, f"{work_dir(spark)}/report-runs/hr")
+def _run_id(spark: SparkSession, run_id: str | None) -> str | None:
+    return run_id or spark.conf.get(RUN_ID_SETTING, None)
+
+
+def hr_report_bundle(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """One scheduled run of every HR report, written under the session's shared work folder.
+
+    Called again with the same ``run_id``, or the same :data:`RUN_ID_SETTING`
+    in the session, it goes on where a stopped run ended.  Without either,
+    each call is a new run.
+    """
+    return run_reports(spark, root, HR_REPORTS, f"{work_dir(spark)}/report-runs/hr", _run_id(spark, run_id))
 
 
-def reporting_bundle_run(spark: SparkSession, root: str) -> DataFrame:
-    """One scheduled run of every batch report over all tables, written under the work folder."""
-    return run_reports(spark, root, ALL_REPORTS, f"{work_dir(spark)}/report-runs/all")
+def reporting_bundle_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """One scheduled run of every batch report over all tables; resumes like :func:`hr_report_bundle`."""
+    return run_reports(spark, root, ALL_REPORTS, f"{work_dir(spark)}/report-runs/all", _run_id(spark, run_id))

@@ -20,6 +20,7 @@ HR_REPORTS = {
     "top_earner_titles_all_workers": hr.top_earner_titles_all_workers,
     "salary_vs_department_avg": hr.salary_vs_department_avg,
     "above_department_avg": hr.above_department_avg,
+    "department_headcount_by_location": hr.department_headcount_by_location,
     "dept_joins_since_date": hr.dept_joins_since_date,
     "dept_joins_from_month": hr.dept_joins_from_month,
     "dept_joins_from_month_one": hr.dept_joins_from_month_one,

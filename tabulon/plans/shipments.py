@@ -7,7 +7,8 @@ NULL ``sub_id`` is a value of its own, and ids are never joined into text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import parse_date_text
 from tabulon.functions.ordering import ascending
@@ -39,14 +40,20 @@ FROM shipments GROUP BY 1 ORDER BY 1 NULLS LAST
 """
 
 
-def monthly_distinct_shipments_text_dates(spark: SparkSession, root: str) -> DataFrame:
+def monthly_distinct_shipments_text_dates(spark: SparkSession, root: str,
+                                          unparsed: Observation | None = None) -> DataFrame:
     """Distinct shipment pairs per month of the hand-typed ``dd/MM/yyyy`` manifest date.
 
     Text that does not name a real date in that layout (empty, ``n/a``,
-    ``31/02/2022``, ISO text) falls in the NULL group;
-    :func:`manifest_date_parse_failures` counts those rows.
+    ``31/02/2022``, ISO text) falls in the NULL group.  Given an observation as
+    ``unparsed``, the same scan counts those rows in it as ``unparsed_rows``;
+    :func:`manifest_date_parse_failures` returns that count by itself.
     """
-    out = distinct_keys_per_year_month(load(spark, root, "shipments"), SHIPMENT_KEY,
+    shipments = load(spark, root, "shipments").select(*SHIPMENT_KEY, "manifest_date")
+    if unparsed is not None:
+        parsed = parse_date_text("manifest_date", MANIFEST_DATE_PATTERN)
+        shipments = shipments.observe(unparsed, F.count_if(parsed.isNull()).alias("unparsed_rows"))
+    out = distinct_keys_per_year_month(shipments, SHIPMENT_KEY,
                                        "manifest_date", "shipment_count",
                                        text_pattern=MANIFEST_DATE_PATTERN)
     return out.orderBy(ascending("year_month"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import date_part
@@ -278,6 +279,17 @@ def test_manifest_text_dates(spark, root):
     got = [tuple(r) for r in shipments.monthly_distinct_shipments_text_dates(spark, root).collect()]
     assert got == [("2022-03", 2), (None, 6)]
     assert shipments.manifest_date_parse_failures(spark, root).first()["unparsed_rows"] == 6
+    unparsed = Observation()
+    assert [tuple(r) for r in shipments.monthly_distinct_shipments_text_dates(spark, root, unparsed).collect()] == got
+    assert unparsed.get == {"unparsed_rows": 6}
+
+
+def test_headcount_keeps_labels_apart_and_counts_workers_once(spark, root):
+    staff = [staff_row(1, department="HR"), staff_row(1, department="HR"), staff_row(2, department="HR"),
+             staff_row(3, department="HR "), staff_row(4, department="hr"), staff_row(5), staff_row(6)]
+    write_tables(spark, root, {"staff": staff})
+    got = {tuple(r) for r in hr.department_headcount_by_location(spark, root).collect()}
+    assert got == {("HR", "Brackton", 2), ("HR ", "Brackton", 1), ("hr", "Brackton", 1), (None, "Brackton", 2)}
 
 
 def _trip(i, bike, end, start=T(2012, 1, 1, 8)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 
 from tabulon.plans.bundle import ReportRunError, run_reports
@@ -238,3 +239,21 @@ def test_new_checkpoint_on_a_stored_result_brings_it_up_to_date(spark, tmp_path)
         jobs.bike_last_return_stream(spark, landing, result, str(tmp_path / checkpoint)).awaitTermination()
     assert {tuple(r) for r in jobs.read_result(spark, result).collect()} == {
         ("W1", T(2012, 1, 1, 9)), ("W2", T(2012, 1, 1, 1))}
+
+
+def test_bundle_named_in_the_session_resumes(spark, data_dir, monkeypatch):
+    from tabulon.plans import bundle
+
+    calls = []
+
+    def counted(s, r):
+        calls.append(r)
+        return hr.distinct_staff_rows(s, r)
+
+    monkeypatch.setattr(bundle, "HR_REPORTS", {"distinct_staff_rows": counted})
+    spark.conf.set(bundle.RUN_ID_SETTING, f"nightly-{uuid.uuid4().hex}")
+    try:
+        first, second = (bundle.hr_report_bundle(spark, f"{data_dir}/sf0.001").collect() for _ in range(2))
+    finally:
+        spark.conf.unset(bundle.RUN_ID_SETTING)
+    assert first == second and len(calls) == 1
