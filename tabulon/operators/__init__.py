@@ -1,7 +1,7 @@
 """Table-agnostic DataFrame -> DataFrame building blocks.
 
-Every operator is lazy: it only builds a logical plan, never collects, and
-never changes session settings.  Column names are parameters, so the same
+Operators build a logical plan and never change session settings.  All are
+lazy but those that measure a side of a join before broadcasting it.  Column names are parameters, so the same
 operator serves any table with the right shape.
 """
 
