@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -36,6 +37,19 @@ def plain_spans(text):
     return found
 
 
+def plain_terms(texts):
+    """Words of two texts or more, half of which hold one same entity that is 16 times rarer elsewhere."""
+    of_word, of_entity, together = Counter(), Counter(), Counter()
+    for text in texts:
+        words = {word.lower() for word in re.findall(r"[^\W\d_]{3,}", text)}
+        entities = {(kind, re.sub(r"[\s().-]", "", text[start:end]).lower()) for kind, start, end in plain_spans(text)}
+        of_word.update(words)
+        of_entity.update(entities)
+        together.update((entity, word) for entity in entities for word in words)
+    return {word for (entity, word), n in together.items() if of_word[word] > 1 and 2 * n >= of_word[word]
+            and n * len(texts) >= 16 * of_word[word] * of_entity[entity]}
+
+
 @given(st.text(alphabet="ab1.@+- (4é_\n", max_size=60))
 @settings(max_examples=1000, deadline=None)
 def test_spans_match_regular_expressions(text):
@@ -61,6 +75,19 @@ def test_words_that_give_an_entity_away(spark):
     assert texts[10] == "contact vaa at [email] now"
 
 
+def test_words_that_give_away_an_address_seen_once(spark):
+    # Made-up names and addresses.  The first text is there twice, which must not make its other words a risk.
+    rows = [(0, "zorblax wrote quibbly from zed@corp.org today"), (1, "zorblax wrote quibbly from zed@corp.org today"),
+            (2, "today " + "and so on " * 40 + "Zorblax called"), (3, "plonk called"), (4, "plonk wrote")]
+    rows += [(10 + i, f"today somebody wrote and called so on from v{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data(docs).join(docs, "doc_id").withColumn("clean", cleaned(F.col("text"), F.col("spans")))
+    texts = {r.doc_id: r.clean for r in found.collect()}
+    assert texts[0] == texts[1] == "[term] wrote quibbly from [email] today"
+    assert texts[2] == "today " + "and so on " * 40 + "[term] called"
+    assert all(texts[i] == text for i, text in rows[3:])
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert all(r.spans == [] for r in personal_data(odd_docs).collect())
     assert personal_data(odd_docs).count() == odd_docs.count()
@@ -71,7 +98,14 @@ def test_documents_table_keeps_every_row(spark, data_dir):
     root = f"{data_dir}/odd"
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
     found = {r.doc_id: r.spans for r in document_personal_data(spark, root).collect()}
-    assert found == {i: ",".join(f"{k}:{s}:{e}" for k, s, e in plain_spans(text)) for i, text in docs.items()}
+    risky = plain_terms(set(docs.values()))
+    assert risky
+    for i, text in docs.items():
+        spans = plain_spans(text)
+        spans += [("term", *m.span()) for m in re.finditer(r"[^\W\d_]{3,}", text) if m[0].lower() in risky
+                  and not any(m.start() < end and start < m.end() for _, start, end in spans)]
+        assert found.pop(i) == ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+    assert not found
 
 
 def best(ids, vectors, query, k):
