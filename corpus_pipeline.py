@@ -20,10 +20,6 @@ from tabulon.sources.tables import load
 TOXIC_SCORE = 0.7
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-
-
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score as toxic go; the grammar is learnt from the ``labels`` table."""
     sample = labelled.labelled_sample(docs, load(spark, root, "labels"), "toxic", F.lit(True), toxicity.SAMPLE_ROWS)
@@ -37,8 +33,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates stays: that of the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _kept(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

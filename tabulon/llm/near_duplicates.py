@@ -19,6 +19,7 @@ the hash, as single rows would cost several times the memory and time.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
 from tabulon.llm.texts import text_or_empty
+from tabulon.operators.sizing import broadcast_if_small
 from tabulon.session import work_dir
 from tabulon.sources.tables import load
 
@@ -340,6 +342,28 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, that of the smallest id.
+
+    All columns pass through as they are.  Rows are told apart by a key that
+    is written with them, so rows of equal or missing ids are separate
+    documents; a row without an id stays only where its whole group has none.
+    """
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark)}/near-duplicates/{uuid.uuid4().hex}"
+    (docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), similarity)
+    members = (groups.select(F.col("doc_id").alias("row"), "component_id")
+               .join(rows.select("row", F.col("doc.doc_id").alias("id")), "row").checkpoint())
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    chosen = (members.groupBy("component_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("component_id", F.col("first.row").alias("stays")))
+    gone = members.join(broadcast_if_small(chosen), "component_id").where("row != stays").select("row")
+    return rows.join(broadcast_if_small(gone), "row", "left_anti").select("doc.*")
+
+
 def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield from batches
     yield None

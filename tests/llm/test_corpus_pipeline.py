@@ -26,6 +26,19 @@ def test_odd_rows_and_no_rows(spark, data_dir, odd_docs, no_docs):
             assert stage(spark, docs, f"{data_dir}/sf0.001").count() >= 0
 
 
+def test_rows_that_stay_without_near_copies(spark, data_dir, odd_docs, no_docs):
+    stage = dict(STAGES)["near duplicates"]
+    found = stage(spark, odd_docs, data_dir)
+    assert found.columns == odd_docs.columns
+    assert sorted((r.doc_id for r in found.collect()), key=str) == [1, 3, 4, 5, 6, 7, None]
+    assert stage(spark, no_docs, data_dir).count() == 0
+    # Near copies that share an id, or have none, are separate rows of one group.
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(8, text), (8, f"{text} more"), (None, f"{text} other"), (None, "alone"), (None, "ALONE"), (9, "else")]
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()[:5]) for r in found) == [(0, "alone"), (8, "w0 w1"), (9, "else")]
+
+
 def test_run(spark, data_dir):
     rows = run(spark, f"{data_dir}/sf0.001")
     assert rows.agg({"length": "max"}).first()[0] <= 2048
