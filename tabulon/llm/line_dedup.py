@@ -34,9 +34,9 @@ _NO_ID = str(2**63)
 
 
 def _words(line: Column) -> Column:
-    """The distinct words of a line in lower case, as ascending 32-bit checksums."""
+    """The distinct words of a line in lower case, as ascending 64-bit hashes."""
     words = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
-    return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.hash(word))))
+    return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def _rarest_first(sets: DataFrame) -> Column:
     scale = F.lit(_rarity(sets))
 
     def ranked(word: Column) -> Column:
-        rarity = F.ascii(F.substring(scale, F.pmod(word, F.lit(RARITY_GROUPS)) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(rarity.cast("long"), 32) + word.cast("long") + F.lit(1 << 31)
+        rarity = F.ascii(F.substring(scale, (F.pmod(word, F.lit(RARITY_GROUPS)) + 1).cast("int"), F.lit(1)).cast("string"))
+        # Words that share the lower 56 bits only make more pairs to verify.
+        return F.shiftleft(rarity.cast("long"), 56) + word.bitwiseAND(F.lit((1 << 56) - 1))
 
     return F.sort_array(F.transform("words", ranked))
 

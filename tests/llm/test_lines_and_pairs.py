@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.llm.chat_pairs import END, format_pairs, turns_of
 from tabulon.llm.line_dedup import document_repeated_lines, repeated_lines, without_lines
@@ -44,6 +45,13 @@ def test_repeats_are_taken_out(spark):
         (1, "a b c\nonly here", "x"), (2, "new\n\n", "y"), (None, "", "z")}
 
 
+def test_words_of_one_short_checksum_differ(spark):
+    # Made-up words with the same 32-bit Murmur hash.
+    docs = spark.createDataFrame([(1, "entied"), (2, "dorros")], "doc_id long, text string")
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert repeated_lines(docs).count() == 0
+
+
 def test_odd_documents(odd_docs, no_docs):
     assert {(r.doc_id, r.earlier_doc_id) for r in repeated_lines(odd_docs).collect()} == {(2, 1), (7, 6)} - {(7, 6)}
     assert repeated_lines(no_docs).count() == 0
