@@ -40,12 +40,12 @@ def _words(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id``, ``line_no`` from 0, its ``place`` in the collection and its ``words``."""
+    """One row per line: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, its ``place`` in the collection and its ``words``."""
     number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(_NO_ID).cast("decimal(20,0)"))
     lines = F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")
     # No text is without lines.  The outer form keeps Spark from splitting each text once more to check that.
-    return (docs.select("doc_id", F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
-            .select("doc_id", "line_no",
+    return (docs.select("doc_id", F.xxhash64("text").alias("of_text"), F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
+            .select("doc_id", "of_text", "line_no",
                     (number * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")).cast("decimal(32,0)").alias("place"),
                     "words"))
 
@@ -112,6 +112,11 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     repeated with its id holds the same places, so its lines do not match each
     other.  An empty table has no repeats.  Only ``doc_id`` and ``text`` are read.
     """
+    return _repeats(docs, similarity).drop("of_text")
+
+
+def _repeats(docs: DataFrame, similarity: int) -> DataFrame:
+    """The columns of :func:`repeated_lines`, and ``of_text`` to tell documents of equal or missing ids apart."""
     folder = f"{work_dir(docs.sparkSession)}/repeated-lines/{uuid.uuid4().hex}"
     lines = _lines(docs).where(F.size("words") > 0)
     key = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2")]
@@ -127,21 +132,41 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                 .select(*key, F.least("first", "near").alias("earliest")).checkpoint())
     of_line = F.col("earliest") % _LINES
     of_doc = (F.col("earliest") - of_line) / _LINES
-    return (lines.select("doc_id", "line_no", "place", *key).join(earliest, ["key", "key2"]).where("place > earliest")
-            .select("doc_id", "line_no", F.when(of_doc < F.lit(_NO_ID).cast("decimal(20,0)"), of_doc).cast("long").alias("earlier_doc_id"),
+    return (lines.select("doc_id", "of_text", "line_no", "place", *key).join(earliest, ["key", "key2"]).where("place > earliest")
+            .select("doc_id", "of_text", "line_no", F.when(of_doc < F.lit(_NO_ID).cast("decimal(20,0)"), of_doc).cast("long").alias("earlier_doc_id"),
                     of_line.cast("int").alias("earlier_line_no")))
 
 
-def without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``docs`` without the lines listed in ``repeats`` (``doc_id``, ``line_no``); all columns stay."""
-    gone = repeats.groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("line_no").alias("gone"))
+def _rows_without(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``row`` (all columns of ``docs``, the text without its ``repeats``) and ``gone``, the numbers of the lines taken out."""
+    by_text = "of_text" in repeats.columns
+    gone = broadcast_if_small(repeats.groupBy(F.col("doc_id").alias("of_doc"), *["of_text"] * by_text)
+                              .agg(F.sort_array(F.collect_set("line_no")).alias("gone")))
     rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of_doc"))
+    if by_text:
+        same &= F.xxhash64("row.text") == F.col("of_text")
     kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("gone", at))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return (rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("of_doc")), "left")
-            .select(F.col("row").withField("text", text).alias("row")).select("row.*"))
+    return rows.join(gone, same, "left").select(F.col("row").withField("text", text).alias("row"), "gone")
+
+
+def without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``docs`` without the lines listed in ``repeats`` (``doc_id``, ``line_no``); all columns stay."""
+    return _rows_without(docs, repeats).select("row.*")
+
+
+def cleaned_texts(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Each document's ``doc_id``, its ``text`` without repeated lines, and the numbers of the ``removed_lines``."""
+    return (_rows_without(docs, _repeats(docs, similarity))
+            .select("row.doc_id", "row.text", F.coalesce("gone", F.array().cast("array<int>")).alias("removed_lines")))
 
 
 def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """The repeated lines of the ``documents`` table."""
     return repeated_lines(load(spark, root, "documents"))
+
+
+def document_cleaned_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every text of the ``documents`` table without its repeated lines."""
+    return cleaned_texts(load(spark, root, "documents"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm.chat_pairs import END, format_pairs, turns_of
-from tabulon.llm.line_dedup import document_repeated_lines, repeated_lines, without_lines
+from tabulon.llm.line_dedup import cleaned_texts, document_repeated_lines, repeated_lines, without_lines
 
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 TURNS = "array<struct<role: string, text: string>>"
@@ -45,6 +45,13 @@ def test_repeats_are_taken_out(spark):
         (1, "a b c\nonly here", "x"), (2, "new\n\n", "y"), (None, "", "z")}
 
 
+def test_every_text_is_cleaned(spark):
+    docs = spark.createDataFrame([(1, "a b c\nonly here"), (2, "C b A\nnew"), (None, "new\nx"), (None, "own\ny"), (3, None)],
+                                 "doc_id long, text string")
+    assert sorted(map(tuple, cleaned_texts(docs).collect()), key=str) == [
+        (1, "a b c\nonly here", []), (2, "new", [0]), (3, None, []), (None, "own\ny", []), (None, "x", [0])]
+
+
 def test_words_of_one_short_checksum_differ(spark):
     # Made-up words with the same 32-bit Murmur hash.
     docs = spark.createDataFrame([(1, "entied"), (2, "dorros")], "doc_id long, text string")
