@@ -14,6 +14,7 @@ from tabulon.functions.numeric import exact_mean
 from tabulon.functions.ordering import ascending, descending
 from tabulon.operators.counts import counts_by
 from tabulon.operators.extremes import latest_time_per_key
+from tabulon.operators.running import running_totals
 from tabulon.sources.tables import load
 
 
@@ -103,3 +104,38 @@ FROM bike_trips WHERE end_time IS NOT NULL
 GROUP BY member_type
 ORDER BY trips DESC, member_type NULLS LAST
 """
+
+
+def daily_peak_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at one moment of each day, and the first moment with that many.
+
+    A trip counts from its start up to, but not including, its end.  Starts
+    and ends are added up in order of time; every midnight is a moment of its
+    own, so trips from the day before count.
+    """
+    trips = (load(spark, root, "bike_trips").where("end_time > start_time")
+             .select("trip_id", "start_time", "end_time").distinct())
+    turns = (trips.select(F.col("start_time").alias("moment"), F.lit(1).alias("trips"))
+             .unionByName(trips.select(F.col("end_time").alias("moment"), F.lit(-1).alias("trips"))))
+    day = F.expr("INTERVAL 1 DAY")
+    midnights = (load(spark, root, "bike_trips").where("end_time > start_time")
+                 .agg(F.min("start_time").alias("first"), F.max("end_time").alias("last"))
+                 .select(F.explode(F.sequence(F.to_date("first"), F.to_date("last"), day)).alias("day"))
+                 .select(F.col("day").cast("timestamp_ntz").alias("moment"), F.lit(0).alias("trips")))
+    levels = running_totals(turns.unionByName(midnights), "moment", ["trips"])
+    highest_first = F.struct(-F.col("trips_so_far"), F.col("moment"))
+    return (levels.groupBy(F.to_date("moment").alias("trip_day"))
+            .agg(F.max("trips_so_far").alias("peak_trips"), F.min_by("moment", highest_first).alias("peak_at"))
+            .where("peak_trips > 0"))
+
+
+DAILY_PEAK_TRIPS_SQL = """
+WITH trips AS (SELECT DISTINCT trip_id, start_time, end_time FROM bike_trips WHERE end_time > start_time),
+     days AS (SELECT unnest(generate_series(min(start_time)::DATE, max(end_time)::DATE, INTERVAL 1 DAY)) AS moment
+              FROM trips),
+     moments AS (SELECT start_time AS moment FROM trips UNION SELECT moment FROM days),
+     levels AS (SELECT moment, count(*) AS level FROM moments
+                JOIN trips ON start_time <= moment AND moment < end_time GROUP BY moment)
+SELECT moment::DATE AS trip_day, level AS peak_trips, moment AS peak_at FROM levels
+QUALIFY row_number() OVER (PARTITION BY moment::DATE ORDER BY level DESC, moment) = 1
+"""

@@ -8,7 +8,7 @@ result, where one exists.
 
 from __future__ import annotations
 
-from tabulon.plans import app_events, bikes, charts, hotels, hr, rentals, shipments, shop
+from tabulon.plans import app_events, audit, bikes, charts, customers, hotels, hr, rentals, shipments, shop, visits
 
 HR_REPORTS = {
     "department_top_salary_gap": hr.department_top_salary_gap,
@@ -31,6 +31,8 @@ HR_REPORTS = {
     "distinct_staff_rows": hr.distinct_staff_rows,
     "worker_title_listing": hr.worker_title_listing,
     "department_joins_by_year_running": hr.department_joins_by_year_running,
+    "monthly_payroll_by_department": hr.monthly_payroll_by_department,
+    "salary_corrections_per_employee": hr.salary_corrections_per_employee,
 }
 
 OTHER_REPORTS = {
@@ -79,6 +81,17 @@ OTHER_REPORTS = {
     "reviews_per_nationality": hotels.reviews_per_nationality,
     "trip_duration_by_member_type": bikes.trip_duration_by_member_type,
     "weekly_active_users": app_events.weekly_active_users,
+    "duplicate_customer_accounts": customers.duplicate_customer_accounts,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "order_cohort_retention": customers.order_cohort_retention,
+    "products_bought_together": customers.products_bought_together,
+    "clean_event_log": visits.clean_event_log,
+    "user_sessions": visits.user_sessions,
+    "checkout_funnel": visits.checkout_funnel,
+    "daily_peak_trips": bikes.daily_peak_trips,
+    "longest_chart_runs": charts.longest_chart_runs,
+    "hotel_complaint_words": hotels.hotel_complaint_words,
+    "table_quality_audit": audit.table_quality_audit,
 }
 
 ALL_REPORTS = {**HR_REPORTS, **OTHER_REPORTS}
@@ -91,7 +104,7 @@ APPROXIMATE = {
 
 
 def _sql_of(name: str) -> str | None:
-    for module in (hr, shop, app_events, bikes, charts, shipments, rentals, hotels):
+    for module in (hr, shop, app_events, bikes, charts, shipments, rentals, hotels, customers, visits):
         sql = getattr(module, f"{name.upper()}_SQL", None)
         if sql is not None:
             return sql

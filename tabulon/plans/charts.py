@@ -6,7 +6,7 @@ Artist and track names are compared exactly: ``Lumen Drift`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import year_month
@@ -79,3 +79,32 @@ SELECT trackname, strftime(chart_date, '%Y-%m') AS year_month,
        sum(streams)::BIGINT AS total_streams, count(*) AS chart_rows
 FROM song_chart GROUP BY 1, 2
 """
+
+
+def longest_chart_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each track's longest run of consecutive days in the chart of each region, with its best position.
+
+    Rows of one day count as one day; of equally long runs the earliest is returned.
+    """
+    days = (load(spark, root, "song_chart").groupBy("region", "url", "chart_date")
+            .agg(F.min("position").alias("position")))
+    in_order = Window.partitionBy("region", "url").orderBy("chart_date")
+    # Days that follow each other are all as far from their place in the list.
+    runs = (days.withColumn("run", F.date_sub("chart_date", F.row_number().over(in_order)))
+            .groupBy("region", "url", "run")
+            .agg(F.count(F.lit(1)).cast("int").alias("run_days"), F.min("chart_date").alias("run_start"),
+                 F.min("position").alias("best_position")))
+    longest_first = F.struct(-F.col("run_days"), F.col("run_start"))
+    return (runs.groupBy("region", "url")
+            .agg(F.min_by(F.struct("run_days", "run_start", "best_position"), longest_first).alias("longest"))
+            .select("region", "url", "longest.*"))
+
+
+LONGEST_CHART_RUNS_SQL = """
+WITH days AS (SELECT region, url, chart_date, min(position) AS position FROM song_chart GROUP BY ALL),
+     runs AS (SELECT *, chart_date - row_number() OVER (PARTITION BY region, url ORDER BY chart_date)::INTEGER AS run
+              FROM days)
+SELECT region, url, count(*)::INTEGER AS run_days, min(chart_date) AS run_start, min(position) AS best_position
+FROM runs GROUP BY region, url, run
+QUALIFY row_number() OVER (PARTITION BY region, url ORDER BY count(*) DESC, min(chart_date)) = 1
+"""

@@ -99,3 +99,41 @@ SELECT trim(reviewer_nationality) AS nationality, count(*) AS n_reviews,
 FROM hotel_reviews GROUP BY 1
 ORDER BY n_reviews DESC, nationality NULLS LAST
 """
+
+
+def hotel_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each hotel's negative reviews, and how much commoner they are there than in those of all hotels.
+
+    ``share`` is the part of the hotel's reviews with a complaint that contain
+    the word, ``lift`` that share relative to the one over all hotels.  Words
+    are runs of Unicode letters in lower case, each counted once per review.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("negative_review", F.lit(r"(\p{L}+)")), F.lower))
+    reviews = (load(spark, root, "hotel_reviews").where("negative_review != 'No Negative'")
+               .select("hotel_name", words.alias("words")).where(F.size("words") > 0))
+    # The empty word stands for the review itself, so one pass counts words and reviews.
+    counts = (reviews.select("hotel_name", F.explode(F.array_append("words", F.lit(""))).alias("word"))
+              .groupBy("hotel_name", "word").agg(F.count(F.lit(1)).alias("review_count")))
+    hotels = counts.where("word = ''").select(F.col("hotel_name").alias("hotel"), F.col("review_count").alias("reviews"))
+    everywhere = counts.groupBy("word").agg(F.sum("review_count").alias("everywhere"))
+    total = everywhere.where("word = ''").select("everywhere").scalar()
+    share = F.col("review_count").cast("double") / F.col("reviews")
+    return (counts.where("word != ''").join(hotels, F.col("hotel_name").eqNullSafe(F.col("hotel")))
+            .join(everywhere, "word")
+            .select("hotel_name", "word", "review_count", share.alias("share"),
+                    (share / (F.col("everywhere").cast("double") / total)).alias("lift")))
+
+
+HOTEL_COMPLAINT_WORDS_SQL = r"""
+WITH reviews AS (
+  SELECT hotel_name, list_distinct(list_transform(regexp_extract_all(negative_review, '\p{L}+'),
+                                                  lambda word: lower(word))) AS words
+  FROM hotel_reviews WHERE negative_review <> 'No Negative' AND regexp_matches(negative_review, '\p{L}')
+), hotels AS (SELECT hotel_name, count(*) AS reviews FROM reviews GROUP BY hotel_name),
+found AS (SELECT hotel_name, unnest(words) AS word FROM reviews),
+everywhere AS (SELECT word, count(*) AS everywhere FROM found GROUP BY word),
+counts AS (SELECT hotel_name, word, count(*) AS review_count FROM found GROUP BY ALL)
+SELECT c.hotel_name, word, review_count, review_count::DOUBLE / reviews AS share,
+       review_count::DOUBLE / reviews / (everywhere::DOUBLE / (SELECT count(*) FROM reviews)) AS lift
+FROM counts c JOIN hotels h ON c.hotel_name IS NOT DISTINCT FROM h.hotel_name JOIN everywhere USING (word)
+"""

@@ -21,6 +21,8 @@ SCHEMAS: dict[str, str] = {
     "staff_titles": "worker_ref_id bigint, worker_title string, affected_from timestamp_ntz",
     "salary_history": ("id bigint, first_name string, last_name string, department_id bigint, "
                        "salary bigint"),
+    "salary_changes": ("change_id bigint, employee_id bigint, department_id bigint, salary bigint, "
+                       "effective_date date"),
     "bike_trips": ("trip_id bigint, bike_number string, start_time timestamp_ntz, "
                    "end_time timestamp_ntz, duration int, start_station string, end_station string, "
                    "member_type string, uploaded_at timestamp_ntz"),
