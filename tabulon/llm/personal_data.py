@@ -72,7 +72,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the entities that plain rules find, by kind and then by start."""
     spans = [("email", *span) for span in emails(text)]
     spans += [("ip", *match.span()) for match in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split("."))]
+              if all(len(part) <= 3 and int(part or 0) <= 255
+                     for part in (digits.lstrip("0") for digits in match[0].split(".")))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = _digits(match[0])

@@ -140,3 +140,9 @@ def test_odd_vectors(spark):
     found = highest_inner_products(vectors, F.col("vec_id") == 0, k=3).collect()
     assert [tuple(r) for r in sorted(found, key=lambda r: r["rank"])] == [(0, 1, 4, 10**12), (0, 2, 1, 3), (0, 3, 5, 0)]
     assert highest_inner_products(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_numbers_of_any_length():
+    # Made-up address behind thousands of zeros, and one that is no address.
+    assert [span[0] for span in base_spans("0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1")] == ["ip"]
+    assert base_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
