@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -173,11 +174,13 @@ def encode_texts(texts: Iterable[str], vocabulary: str, end_id: int | None) -> I
 
     For vocabularies that lower-case, drop white space, and keep letters and
     other signs apart.  What stands between two spaces is then encoded on its
-    own, and its ids are kept for the next time it occurs.
+    own, and its ids are kept for the next time it occurs.  Texts are composed
+    first, as the vocabulary does: some letters come apart into a letter and a
+    mark, and the mark belongs to the signs behind it.
     """
     tokenizer, known = _vocabulary(vocabulary)
     end = b"" if end_id is None else np.uint32(end_id).tobytes()
-    texts = [text.replace("\n", " ").split(" ") for text in texts]
+    texts = [unicodedata.normalize("NFC", text).replace("\n", " ").split(" ") for text in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
     _learn_words(set().union(*texts) - known.keys(), known, tokenizer)

@@ -42,6 +42,16 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
         assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
 
 
+def test_every_letter_before_a_stop(vocabulary):
+    from tokenizers import Tokenizer
+
+    texts = [f"a{letter}, {letter}." for letter in map(chr, range(0x110000)) if letter.isalpha()]
+    plain = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    wrong = [text for text, ids, whole in zip(texts, encode_texts(texts, vocabulary, None), plain, strict=True)
+             if ids.tolist() != whole.ids]
+    assert wrong == []
+
+
 def test_odd_rows(odd_docs, no_docs, vocabulary):
     pieces = pack_documents(odd_docs, vocabulary).collect()
     assert sum(r.length for r in pieces if r.doc_id in (3, 4)) == 2
