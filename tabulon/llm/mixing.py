@@ -10,6 +10,7 @@ then the documents in front of the cut, the last of them in part.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5,
-                max_repeats: float = 2.0, seed: int = 0) -> DataFrame:
+                max_repeats: float = 2.0, seed: int = 0, row: str | None = None) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
@@ -68,14 +69,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: floa
     with texts of unequal length, whose order is then by length.
 
     A NULL text has no words and is taken 0 times; NULL is a source of its
-    own; a NULL id is an id like any other.  Reruns agree, as the random order depends only
-    on ``seed`` and the ids.  The sized documents are written to the
-    checkpoint folder once, so texts are read once.
+    own.  Reruns agree, as the random order depends only on ``seed`` and the
+    ids, and on the texts of documents without an id.  The sized documents are
+    written to the checkpoint folder once, so texts are read once.  ``row``
+    names a column that tells rows of equal ids apart; it is returned too.
     """
     work_dir(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-             .withColumn("key", key)
+    rows = [row] if row else []
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"), *rows)
              .withColumn("range", F.shiftrightunsigned("key", 64 - KEY_BITS))
              .checkpoint())
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
@@ -86,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: floa
               .withColumnRenamed("source", "of_source"))
     starts = (starts.join(targets, F.col("of_source").eqNullSafe(F.col("source")))
               .select("of_source", F.col("range").alias("of_range"), "before_range", "source_size", "target"))
-    in_range = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+    in_range = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *rows)
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = sized.withColumn("before_here", F.coalesce(F.sum("size").over(in_range), F.lit(0)))
     wanted = F.round("target").cast("long")
@@ -94,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: floa
     rest = wanted - passes * F.col("source_size") - F.col("before_range") - F.col("before_here")
     return (placed.join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("range") == F.col("of_range")))
             .select("doc_id", "source", "size", "source_size", "target",
-                    (passes * F.col("size") + F.least("size", F.greatest(F.lit(0), rest))).alias("taken")))
+                    (passes * F.col("size") + F.least("size", F.greatest(F.lit(0), rest))).alias("taken"), *rows))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5,
@@ -102,14 +104,17 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
     """``docs``, all columns, with each row as often as the mix takes it.
 
     Documents stay whole: one that is cut is in the mix if half of it is.
-    Documents without words are left out.  Rows that share an id are taken alike.
+    Documents without words are left out.  The rows are written with a number
+    first, so rows of equal or missing ids are documents of their own.
     """
-    mix = mix_sources(docs, weights, share, max_repeats, seed).where("size > 0")
-    times = (mix.groupBy(F.col("doc_id").alias("of_doc")).agg(F.max(F.round(F.col("taken") / F.col("size"))).alias("times"))
-             .where("times > 0").checkpoint())
-    rows = docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"))
-    return (rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("of_doc")))
-            .select(F.explode(F.array_repeat("row", F.col("times").cast("int"))).alias("row")).select("row.*"))
+    folder = f"{work_dir(docs.sparkSession)}/mixing/{uuid.uuid4().hex}"
+    (docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = docs.sparkSession.read.parquet(folder)
+    mix = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), weights, share, max_repeats, seed, "row")
+    times = (mix.where("size > 0").select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+             .where("times > 0"))
+    return rows.join(times, "row").select(F.explode(F.array_repeat("doc", F.col("times"))).alias("doc")).select("doc.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

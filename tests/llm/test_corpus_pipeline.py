@@ -21,9 +21,18 @@ def test_stages_on_the_documents_table(spark, data_dir, tmp_path):
 
 
 def test_odd_rows_and_no_rows(spark, data_dir, odd_docs, no_docs):
-    for docs in (odd_docs, no_docs):
-        for _, stage in STAGES:
-            assert stage(spark, docs, f"{data_dir}/sf0.001").count() >= 0
+    root, found = f"{data_dir}/sf0.001", {}
+    for name, stage in STAGES:
+        assert stage(spark, no_docs, root).count() == 0
+        found[name] = sorted((r.doc_id for r in stage(spark, odd_docs, root).collect()), key=str)
+    # None of the texts is toxic.
+    assert found["toxicity"] == sorted((r.doc_id for r in odd_docs.collect()), key=str)
+    # 1 and 2 are equal but for case, and 3 has as little text as 4.
+    assert found["exact dedup"] == [2, 4, 5, 6, 7, None]
+    assert found["near duplicates"] == [1, 3, 4, 5, 6, 7, None]
+    # Texts without words are not mixed in; the long text is nearly all of source b, which is taken once and a half.
+    assert not {3, 4} & set(found["mixing"])
+    assert set(found["packing"]) == {1, 2, 3, 4, 5, 6, 7, None}
 
 
 def test_rows_that_stay_without_near_copies(spark, data_dir, odd_docs, no_docs):

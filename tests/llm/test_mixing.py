@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tabulon.llm.mixing import document_mix, mix_sources, source_targets
+from tabulon.llm.mixing import document_mix, mix_sources, mixed_documents, source_targets
 
 
 def shared_in_rounds(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
@@ -47,6 +47,17 @@ def test_taken_words_meet_the_targets(spark, data_dir):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in mix)
 
 
+@pytest.mark.parametrize("ids", ["all", "none", "few"])
+def test_mixed_rows_meet_the_targets_whatever_their_ids(spark, ids):
+    rows = [(i if ids == "all" else i % 7 if ids == "few" else None, f"w{i} a b c", "abc"[i % 3], i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int")
+    found = mixed_documents(docs)
+    assert found.columns == docs.columns
+    words = {r.source: 4 * r["count"] for r in found.groupBy("source").count().collect()}
+    assert words == {"a": 2400, "b": 2000, "c": 1000}
+    assert found.groupBy("row").count().agg({"count": "max"}).first()[0] == 2
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mix_sources(odd_docs).collect()
     assert len(rows) == odd_docs.count()
