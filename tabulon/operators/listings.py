@@ -34,6 +34,9 @@ def pair_with_children(parents: DataFrame, children: DataFrame, parent_key: str,
     pairs = matched.select(*[source[c].alias(c) for c in columns])
     if not keep_childless:
         return pairs
+    if parent_filter is not None:
+        # Only keys of the chosen parents matter; the others need not be told apart.
+        children = children.join(parents.select(parent_key), children[child_key] == parents[parent_key], "left_semi")
     keys = distinct_keys(children, child_key)
     childless = parents.join(keys, parents[parent_key] == keys[_CHILD_KEY], "left_anti")
     child_types = {f.name: f.dataType for f in children.schema.fields}

@@ -25,12 +25,12 @@ def profile_columns(table: DataFrame, name: str) -> DataFrame:
     def profile(field: StructField) -> Column:
         column = F.col(f"`{field.name}`")
         # Hashed, for the sketch takes few types and skips empty text.
-        value = F.when(column.isNotNull(), F.xxhash64(column))
+        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), F.lit(SKETCH_SLOTS_LOG2))
         blank = F.count_if(F.trim(column) == "") if isinstance(field.dataType, StringType) else F.lit(0)
         return F.struct(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
                         F.count(F.lit(1)).alias("row_count"), F.count_if(column.isNull()).alias("null_count"),
                         blank.cast("long").alias("blank_count"),
-                        F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_SLOTS_LOG2))).alias("approx_distinct"))
+                        F.hll_sketch_estimate(sketch).alias("approx_distinct"))
 
     return table.agg(F.array(*map(profile, table.schema.fields)).alias("columns")).select(F.inline("columns"))
 

@@ -114,7 +114,8 @@ def hotel_complaint_words(spark: SparkSession, root: str) -> DataFrame:
     # The empty word stands for the review itself, so one pass counts words and reviews.
     counts = (reviews.select("hotel_name", F.explode(F.array_append("words", F.lit(""))).alias("word"))
               .groupBy("hotel_name", "word").agg(F.count(F.lit(1)).alias("review_count")))
-    hotels = counts.where("word = ''").select(F.col("hotel_name").alias("hotel"), F.col("review_count").alias("reviews"))
+    hotels = counts.where("word = ''").select(F.col("hotel_name").alias("hotel"),
+                                              F.col("review_count").alias("reviews"))
     everywhere = counts.groupBy("word").agg(F.sum("review_count").alias("everywhere"))
     total = everywhere.where("word = ''").select("everywhere").scalar()
     share = F.col("review_count").cast("double") / F.col("reviews")

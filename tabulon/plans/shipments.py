@@ -45,14 +45,14 @@ def monthly_distinct_shipments_text_dates(spark: SparkSession, root: str,
     """Distinct shipment pairs per month of the hand-typed ``dd/MM/yyyy`` manifest date.
 
     Text that does not name a real date in that layout (empty, ``n/a``,
-    ``31/02/2022``, ISO text) falls in the NULL group.  Given an observation as
-    ``unparsed``, the same scan counts those rows in it as ``unparsed_rows``;
+    ``31/02/2022``, ISO text) falls in the NULL group.  The same scan counts
+    those rows as the metric ``unparsed_rows``, which query listeners see; pass
+    an observation as ``unparsed`` to read it from there.
     :func:`manifest_date_parse_failures` returns that count by itself.
     """
-    shipments = load(spark, root, "shipments").select(*SHIPMENT_KEY, "manifest_date")
-    if unparsed is not None:
-        parsed = parse_date_text("manifest_date", MANIFEST_DATE_PATTERN)
-        shipments = shipments.observe(unparsed, F.count_if(parsed.isNull()).alias("unparsed_rows"))
+    parsed = parse_date_text("manifest_date", MANIFEST_DATE_PATTERN)
+    shipments = (load(spark, root, "shipments").select(*SHIPMENT_KEY, "manifest_date")
+                 .observe(unparsed or "unparsed manifest dates", F.count_if(parsed.isNull()).alias("unparsed_rows")))
     out = distinct_keys_per_year_month(shipments, SHIPMENT_KEY,
                                        "manifest_date", "shipment_count",
                                        text_pattern=MANIFEST_DATE_PATTERN)

@@ -110,13 +110,14 @@ CHECKOUT_FUNNEL_SQL = """
 WITH steps AS (SELECT DISTINCT user_id, lower(trim(event_name)) AS step, event_time
                FROM app_events WHERE user_id IS NOT NULL),
      views AS (SELECT * FROM steps WHERE step = 'view_page'),
-     carts AS (SELECT v.user_id, v.event_time AS viewed, c.event_time AS carted
+     carts AS (SELECT DISTINCT v.user_id, v.event_time AS viewed, c.event_time AS carted
                FROM views v JOIN steps c ON c.user_id = v.user_id AND c.step = 'add_to_cart'
                 AND c.event_time BETWEEN v.event_time AND v.event_time + INTERVAL 168 HOUR),
-     sales AS (SELECT c.user_id, c.viewed FROM carts c JOIN steps s ON s.user_id = c.user_id AND s.step = 'checkout'
+     sales AS (SELECT DISTINCT c.user_id, c.viewed FROM carts c JOIN steps s ON s.user_id = c.user_id AND s.step = 'checkout'
                 AND s.event_time BETWEEN c.carted AND c.viewed + INTERVAL 168 HOUR)
-SELECT strftime(event_time, '%Y-%m') AS year_month, count(DISTINCT user_id) AS viewers,
-       count(DISTINCT user_id) FILTER (WHERE (user_id, event_time) IN (SELECT (user_id, viewed) FROM carts)) AS cart_users,
-       count(DISTINCT user_id) FILTER (WHERE (user_id, event_time) IN (SELECT (user_id, viewed) FROM sales)) AS buyers
-FROM views GROUP BY 1
+SELECT strftime(v.event_time, '%Y-%m') AS year_month, count(DISTINCT v.user_id) AS viewers,
+       count(DISTINCT c.user_id) AS cart_users, count(DISTINCT s.user_id) AS buyers
+FROM views v LEFT JOIN carts c ON (c.user_id, c.viewed) = (v.user_id, v.event_time)
+     LEFT JOIN sales s ON (s.user_id, s.viewed) = (v.user_id, v.event_time)
+GROUP BY 1
 """

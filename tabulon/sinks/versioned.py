@@ -123,7 +123,8 @@ def upsert_each_batch(path: str, combine: Callable[[DataFrame | None, DataFrame]
         batch = batch.persist()
         try:
             # A replayed batch is computed too: Spark rebuilds the stream's state by it.
-            if batch.count() and not table.has_batch(writer, batch_id):
+            # An empty batch changes nothing, but it opens a table that has no rows yet.
+            if (batch.count() or table.latest() is None) and not table.has_batch(writer, batch_id):
                 table.update(lambda current: combine(current, batch), writer=writer, batch=batch_id)
         finally:
             batch.unpersist()

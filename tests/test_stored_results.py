@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 
 from tabulon.plans.bundle import ReportRunError, run_reports
 from tabulon.plans import hr
@@ -257,3 +258,13 @@ def test_bundle_named_in_the_session_resumes(spark, data_dir, monkeypatch):
     finally:
         spark.conf.unset(bundle.RUN_ID_SETTING)
     assert first == second and len(calls) == 1
+
+
+@pytest.mark.parametrize("devices", [[], ["Pixel"]])
+def test_stream_without_matching_rows_gives_an_empty_result(spark, tmp_path, devices):
+    events = [_event(i, 1, T(2022, 1, 1), T(2022, 1, 1), device=device) for i, device in enumerate(devices)]
+    landing, result = str(tmp_path / "landing"), str(tmp_path / "result")
+    spark.createDataFrame(events, schema_of("app_events")).write.parquet(landing)
+    jobs.device_event_counts_stream(spark, landing, result, str(tmp_path / "checkpoint"),
+                                    state_partitions=2).awaitTermination()
+    assert jobs.read_result(spark, result).collect() == []
