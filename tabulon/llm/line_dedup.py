@@ -6,7 +6,8 @@ repeat.  Lines of equal words are folded first, each task on its own, so a line
 that stands in a third of all documents is one row per task.  Then the words of
 each line are ordered by rarity over the whole collection: matching lines must
 share some of their rarest ones, at places that still leave room for enough
-others, and must be of similar length.  Only such pairs are verified.
+others, and must be of similar length.  A 64-bit sketch of each line's words
+rules out nearly all pairs that share rare words by chance.  The rest is verified.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ SIMILARITY = 80
 RARITY_GROUPS = 1 << 16
 # So many of their rarest words must two lines share to be compared.
 SHARED = 2
-# Places of lines in the collection: document id times this, plus the number of the line.
-_LINES = 1 << 32
-# Stands for a missing id: above every id.
-_NO_ID = str(2**63)
+# The place of a line in the collection is one number of 38 digits: 20 for the document id, counted from the
+# lowest one possible, 8 from a hash of the text, for documents of equal or missing ids, and 10 for the line.
+_LOWEST_ID, _ABOVE_ALL_IDS = -(2**63), 2**64
 
 
 def _words(line: Column) -> Column:
@@ -39,14 +39,20 @@ def _words(line: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
 
 
+def _whole(digits: int, number: int | Column) -> Column:
+    return (F.lit(str(number)) if isinstance(number, int) else number).cast(f"decimal({digits},0)")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, its ``place`` in the collection and its ``words``."""
-    number = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), F.lit(_NO_ID).cast("decimal(20,0)"))
+    """One row per line: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, ``place`` and ``words``."""
+    number = F.coalesce(_whole(19, F.col("doc_id")) - _whole(19, _LOWEST_ID), _whole(20, _ABOVE_ALL_IDS))
+    in_text = F.pmod("of_text", F.lit(10**8)) * 10**10 + F.col("line_no")
     lines = F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")
     # No text is without lines.  The outer form keeps Spark from splitting each text once more to check that.
-    return (docs.select("doc_id", F.xxhash64("text").alias("of_text"), F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("of_text"),
+                        F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
             .select("doc_id", "of_text", "line_no",
-                    (number * F.lit(_LINES).cast("decimal(10,0)") + F.col("line_no")).cast("decimal(32,0)").alias("place"),
+                    (_whole(38, number * _whole(19, 10**18)) + _whole(18, in_text)).cast("decimal(38,0)").alias("place"),
                     "words"))
 
 
@@ -71,6 +77,17 @@ def _rarest_first(sets: DataFrame) -> Column:
     return F.sort_array(F.transform("words", ranked))
 
 
+def _sketch(words: Column) -> Column:
+    """64 bits, each set if an odd number of words falls on it.
+
+    Every word that only one of two sets holds changes one bit, so sets differ
+    in at least as many words as their sketches differ in bits.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"),
+                       lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                                          word.bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Pairs ``a``, ``b`` of ``sets`` (``line``, ``words``) whose similarity is high enough, each pair once.
 
@@ -81,14 +98,16 @@ def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     happen to share a rare word from being compared.
     """
     places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + SHARED).cast("int")
-    rare = (sets.select("line", F.size("words").alias("size"), _rarest_first(sets).alias("ordered"))
-            .select("line", "size", F.posexplode_outer(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
+    rare = (sets.select("line", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"),
+                        _rarest_first(sets).alias("ordered"))
+            .select("line", "size", "bits", F.posexplode_outer(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     needed = F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
     # At its first shared words, a pair has room for the rest of those it needs.
     room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at")) + SHARED - 1
-    pairs = (a.join(b, F.col("a.word") == F.col("b.word"))
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    pairs = (a.join(b, F.col("a.word") == F.col("b.word")).where(differing <= size_a + size_b - 2 * needed)
              .where((size_b < size_a) | ((size_b == size_a) & (F.col("b.line") < F.col("a.line"))))
              .where((100 * size_b >= similarity * size_a) & (room >= needed))
              .groupBy(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
@@ -108,9 +127,9 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     Columns: ``doc_id``, ``line_no`` (from 0), ``earlier_doc_id``, ``earlier_line_no``.
 
     Lines without words, and so NULL and empty texts, match nothing.
-    Documents without an id come last in the order.  A document that is
-    repeated with its id holds the same places, so its lines do not match each
-    other.  An empty table has no repeats.  Only ``doc_id`` and ``text`` are read.
+    Documents without an id come last in the order, and those of one id in
+    that of a hash of their texts.  Rows of equal id and text are one document,
+    so their lines do not match each other.  An empty table has no repeats.  Only ``doc_id`` and ``text`` are read.
     """
     return _repeats(docs, similarity).drop("of_text")
 
@@ -130,11 +149,13 @@ def _repeats(docs: DataFrame, similarity: int) -> DataFrame:
     nearest = both.join(firsts, "b").groupBy("a").agg(F.min("first").alias("near")).withColumnRenamed("a", "line")
     earliest = (sets.join(nearest, "line", "left").where("copies > 1 or near < first")
                 .select(*key, F.least("first", "near").alias("earliest")).checkpoint())
-    of_line = F.col("earliest") % _LINES
-    of_doc = (F.col("earliest") - of_line) / _LINES
-    return (lines.select("doc_id", "of_text", "line_no", "place", *key).join(earliest, ["key", "key2"]).where("place > earliest")
-            .select("doc_id", "of_text", "line_no", F.when(of_doc < F.lit(_NO_ID).cast("decimal(20,0)"), of_doc).cast("long").alias("earlier_doc_id"),
-                    of_line.cast("int").alias("earlier_line_no")))
+    digits = F.lpad(F.col("earliest").cast("string"), 38, "0")
+    of_doc = _whole(20, F.substring(digits, 1, 20))
+    return (lines.select("doc_id", "of_text", "line_no", "place", *key).join(earliest, ["key", "key2"])
+            .where("place > earliest")
+            .select("doc_id", "of_text", "line_no",
+                    F.when(of_doc < _whole(20, _ABOVE_ALL_IDS), of_doc + _whole(19, _LOWEST_ID)).cast("long")
+                    .alias("earlier_doc_id"), F.substring(digits, 29, 10).cast("int").alias("earlier_line_no")))
 
 
 def _rows_without(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -146,9 +167,14 @@ def _rows_without(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     same = F.col("row.doc_id").eqNullSafe(F.col("of_doc"))
     if by_text:
         same &= F.xxhash64("row.text") == F.col("of_text")
-    kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("gone", at))
+    # One byte per line up to the last one that goes: looking a line up takes no search.
+    before = F.transform("gone", lambda at, i: F.when(i > 0, F.get("gone", i - 1)).otherwise(-1))
+    marks = F.array_join(F.zip_with("gone", before, lambda at, last: F.concat(
+        F.repeat(F.lit("-"), at - last - 1), F.lit("x"))), "").cast("binary")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, at: F.substring("marks", at + 1, 1) != F.lit(b"x"))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return rows.join(gone, same, "left").select(F.col("row").withField("text", text).alias("row"), "gone")
+    return (rows.join(gone.withColumn("marks", marks), same, "left")
+            .select(F.col("row").withField("text", text).alias("row"), "gone"))
 
 
 def without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:

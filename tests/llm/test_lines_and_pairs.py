@@ -52,6 +52,22 @@ def test_every_text_is_cleaned(spark):
         (1, "a b c\nonly here", []), (2, "new", [0]), (3, None, []), (None, "own\ny", []), (None, "x", [0])]
 
 
+def test_documents_with_missing_and_extreme_ids(spark):
+    docs = spark.createDataFrame([(None, "same line\none"), (None, "same line\ntwo"), (-(2**63), "a first"), (-5, "first a"),
+                                  (2**63 - 1, "last"), (None, "last"), (-5, "a line"), (-5, "line a\nown")],
+                                 "doc_id long, text string")
+    found = [tuple(r) for r in repeated_lines(docs).collect()]
+    assert {(-5, 0, -(2**63), 0), (None, 0, 2**63 - 1, 0), (None, 0, None, 0), (-5, 0, -5, 0)} == set(found)
+    assert len(found) == 4
+
+
+def test_very_many_repeated_lines_in_a_text(spark):
+    text = "\n".join(f"line w{i}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nnew")], "doc_id long, text string")
+    gone = spark.createDataFrame([(2, i) for i in range(100_000)], "doc_id long, line_no int")
+    assert {r.doc_id: r.text for r in without_lines(docs, gone).collect()} == {1: text, 2: "new"}
+
+
 def test_words_of_one_short_checksum_differ(spark):
     # Made-up words with the same 32-bit Murmur hash.
     docs = spark.createDataFrame([(1, "entied"), (2, "dorros")], "doc_id long, text string")
