@@ -25,9 +25,7 @@ from tabulon.sources.tables import load
 
 SIMILARITY = 80
 # Words are counted in so many groups; one byte of each group's rarity goes to every task.
-RARITY_GROUPS = 1 << 16
-# So many of their rarest words must two lines share to be compared.
-SHARED = 2
+RARITY_GROUPS = 1 << 18
 # The place of a line in the collection is one number of 38 digits: 20 for the document id, counted from the
 # lowest one possible, 8 from a hash of the text, for documents of equal or missing ids, and 10 for the line.
 _LOWEST_ID, _ABOVE_ALL_IDS = -(2**63), 2**64
@@ -92,27 +90,25 @@ def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Pairs ``a``, ``b`` of ``sets`` (``line``, ``words``) whose similarity is high enough, each pair once.
 
     Sets that match have at least ``similarity`` percent of the larger one in
-    common.  So if each leaves out all but :data:`SHARED` of that many of its
-    most frequent words, they still share :data:`SHARED` of the rest.  Asking
-    for more than one costs few rows and spares nearly all sets that only
-    happen to share a rare word from being compared.
+    common.  So if each leaves out all but one of that many of its most
+    frequent words, they still share one of the rest.  Sizes, places and
+    sketches then spare nearly all sets that only happen to share a rare word
+    from being compared.
     """
-    places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + SHARED).cast("int")
+    places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + 1).cast("int")
     rare = (sets.select("line", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"),
                         _rarest_first(sets).alias("ordered"))
             .select("line", "size", "bits", F.posexplode_outer(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     needed = F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
-    # At its first shared words, a pair has room for the rest of those it needs.
-    room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at")) + SHARED - 1
+    # At its first shared word, a pair has room for the rest of those it needs.
+    room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     pairs = (a.join(b, F.col("a.word") == F.col("b.word")).where(differing <= size_a + size_b - 2 * needed)
              .where((size_b < size_a) | ((size_b == size_a) & (F.col("b.line") < F.col("a.line"))))
              .where((100 * size_b >= similarity * size_a) & (room >= needed))
-             .groupBy(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-             .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least(needed, F.lit(SHARED))).alias("least"))
-             .where("shared >= least").select("a", "b").checkpoint())
+             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct().checkpoint())
     compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     words = sets.select("line", "words").join(compared, "line", "left_semi")
     common = F.size(F.array_intersect("a_words", "b_words"))
