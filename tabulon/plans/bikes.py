@@ -6,7 +6,7 @@ uploads; none of the reports depends on upload order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import year_month
@@ -139,3 +139,55 @@ WITH trips AS (SELECT DISTINCT trip_id, start_time, end_time FROM bike_trips WHE
 SELECT moment::DATE AS trip_day, level AS peak_trips, moment AS peak_at FROM levels
 QUALIFY row_number() OVER (PARTITION BY moment::DATE ORDER BY level DESC, moment) = 1
 """
+
+
+def _full_hour(moment: str) -> Column:
+    """The first full hour that is not before ``moment``."""
+    since = F.make_dt_interval(mins=F.minute(moment), secs=F.extract(F.lit("SECOND"), F.col(moment)))
+    hour = F.col(moment) - since
+    return F.when(hour < F.col(moment), hour + F.expr("INTERVAL 1 HOUR")).otherwise(hour)
+
+
+def station_bikes_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes standing at each station at every full hour, hours and stations without any included.
+
+    A bike stands where its last trip ended, from that end until its next
+    trip starts.  Each stay adds one bike at its first full hour and takes it
+    off at the first one after it, and these changes are added up per station.
+    """
+    trips = load(spark, root, "bike_trips")
+    per_bike = Window.partitionBy("bike_number").orderBy("start_time", "trip_id")
+    stays = (trips.withColumn("until", F.lead("start_time").over(per_bike))
+             .where("end_station IS NOT NULL AND end_time IS NOT NULL")
+             .select(F.col("end_station").alias("station"), F.greatest("start_time", "end_time").alias("since"),
+                     "until")
+             .where("until IS NULL OR since < until"))
+    turns = (stays.select("station", _full_hour("since").alias("at_hour"), F.lit(1).alias("bikes"))
+             .unionByName(stays.where("until IS NOT NULL")
+                          .select("station", _full_hour("until").alias("at_hour"), F.lit(-1).alias("bikes"))))
+    span = trips.agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+    first, last = span.select(_full_hour("first")).scalar(), span.select("last").scalar()
+    stations = (trips.select(F.explode(F.array("start_station", "end_station")).alias("station"))
+                .where("station IS NOT NULL").distinct())
+    # The stretch between the first and last full hour may hold none.
+    every_hour = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR")))
+    hours = stations.where(first <= last).select("station", every_hour.alias("at_hour"), F.lit(0).alias("bikes"))
+    in_order = Window.partitionBy("station").orderBy("at_hour")
+    return (turns.unionByName(hours).groupBy("station", "at_hour").agg(F.sum("bikes").alias("change"))
+            .select("station", "at_hour", F.sum("change").over(in_order).alias("bikes"))
+            .where(F.col("at_hour") <= last))
+
+
+STATION_BIKES_BY_HOUR_SQL = """
+WITH bounds AS (SELECT min(start_time) AS first, max(start_time) AS last FROM bike_trips),
+     hours AS (SELECT unnest(generate_series(date_trunc('hour', first), last, INTERVAL 1 HOUR)) AS at_hour FROM bounds),
+     stations AS (SELECT start_station AS station FROM bike_trips UNION SELECT end_station FROM bike_trips),
+     stays AS (SELECT bike_number, end_station AS station, end_time, start_time,
+                      lead(start_time) OVER (PARTITION BY bike_number ORDER BY start_time, trip_id) AS next
+               FROM (SELECT DISTINCT bike_number, trip_id, start_time, end_time, end_station FROM bike_trips)),
+     standing AS (SELECT station, at_hour, count(*) AS bikes FROM hours JOIN stays
+                  ON start_time <= at_hour AND end_time <= at_hour AND (next IS NULL OR next > at_hour) GROUP BY ALL)
+SELECT s.station, h.at_hour, coalesce(bikes, 0) AS bikes
+FROM stations s CROSS JOIN hours h LEFT JOIN standing USING (station, at_hour)
+WHERE s.station IS NOT NULL AND h.at_hour >= (SELECT first FROM bounds)
+"""

@@ -8,7 +8,9 @@ result, where one exists.
 
 from __future__ import annotations
 
-from tabulon.plans import app_events, audit, bikes, charts, customers, hotels, hr, rentals, shipments, shop, visits
+from tabulon.plans import (
+    app_events, audit, bikes, charts, customers, hotels, hr, rentals, sales, shipments, shop, visits,
+)
 
 HR_REPORTS = {
     "department_top_salary_gap": hr.department_top_salary_gap,
@@ -33,6 +35,7 @@ HR_REPORTS = {
     "department_joins_by_year_running": hr.department_joins_by_year_running,
     "monthly_payroll_by_department": hr.monthly_payroll_by_department,
     "salary_corrections_per_employee": hr.salary_corrections_per_employee,
+    "pay_periods_per_employee": hr.pay_periods_per_employee,
 }
 
 OTHER_REPORTS = {
@@ -91,6 +94,12 @@ OTHER_REPORTS = {
     "daily_peak_trips": bikes.daily_peak_trips,
     "longest_chart_runs": charts.longest_chart_runs,
     "hotel_complaint_words": hotels.hotel_complaint_words,
+    "ab_test_results": visits.ab_test_results,
+    "station_bikes_by_hour": bikes.station_bikes_by_hour,
+    "daily_chart_moves": charts.daily_chart_moves,
+    "sales_totals_all_levels": sales.sales_totals_all_levels,
+    "product_recommendations": sales.product_recommendations,
+    "product_demand_forecast": sales.product_demand_forecast,
     "table_quality_audit": audit.table_quality_audit,
 }
 
@@ -104,7 +113,7 @@ APPROXIMATE = {
 
 
 def _sql_of(name: str) -> str | None:
-    for module in (hr, shop, app_events, bikes, charts, shipments, rentals, hotels, customers, visits):
+    for module in (hr, shop, app_events, bikes, charts, shipments, rentals, hotels, customers, visits, sales):
         sql = getattr(module, f"{name.upper()}_SQL", None)
         if sql is not None:
             return sql

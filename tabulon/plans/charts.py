@@ -108,3 +108,30 @@ SELECT region, url, count(*)::INTEGER AS run_days, min(chart_date) AS run_start,
 FROM runs GROUP BY region, url, run
 QUALIFY row_number() OVER (PARTITION BY region, url ORDER BY count(*) DESC, min(chart_date)) = 1
 """
+
+
+def daily_chart_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's daily chart: every track's move since the day before, its peak so far and its days in the chart."""
+    days = (load(spark, root, "song_chart").groupBy("region", "chart_date", "url")
+            .agg(F.min("position").alias("position")))
+    # A track has at most one row per day here, however many chart rows it had.
+    in_order = Window.partitionBy("region", "url").orderBy("chart_date")
+    day_before = F.lag("chart_date").over(in_order) == F.date_sub("chart_date", 1)
+    return (days.withColumn("previous_position", F.when(day_before, F.lag("position").over(in_order)))
+            .withColumn("peak_position", F.min("position").over(in_order))
+            .withColumn("days_in_chart", F.count(F.lit(1)).over(in_order))
+            .withColumn("move", F.when(F.col("days_in_chart") == 1, "new")
+                        .when(F.col("previous_position").isNull(), "re-entry")
+                        .when(F.col("position") < F.col("previous_position"), "up")
+                        .when(F.col("position") > F.col("previous_position"), "down").otherwise("same")))
+
+
+DAILY_CHART_MOVES_SQL = """
+WITH days AS (SELECT region, chart_date, url, min(position) AS position FROM song_chart GROUP BY ALL)
+SELECT d.region, d.chart_date, d.url, d.position, p.position AS previous_position,
+       min(d.position) OVER so_far AS peak_position, count(*) OVER so_far AS days_in_chart,
+       CASE WHEN count(*) OVER so_far = 1 THEN 'new' WHEN p.position IS NULL THEN 're-entry'
+            WHEN d.position < p.position THEN 'up' WHEN d.position > p.position THEN 'down' ELSE 'same' END AS move
+FROM days d LEFT JOIN days p ON (p.region, p.url, p.chart_date + 1) = (d.region, d.url, d.chart_date)
+WINDOW so_far AS (PARTITION BY d.region, d.url ORDER BY d.chart_date)
+"""

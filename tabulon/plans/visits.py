@@ -121,3 +121,52 @@ FROM views v LEFT JOIN carts c ON (c.user_id, c.viewed) = (v.user_id, v.event_ti
      LEFT JOIN sales s ON (s.user_id, s.viewed) = (v.user_id, v.event_time)
 GROUP BY 1
 """
+
+
+def ab_test_results(spark: SparkSession, root: str) -> DataFrame:
+    """Users per variant of the A/B test, by the first one they saw, and how many checked out from then on.
+
+    ``rate_low`` and ``rate_high`` bound the conversion rate at 95% (Wilson).
+    The variant is the text in the member ``ab`` of an event's JSON properties.
+    """
+    shown = F.try_variant_get(F.try_parse_json("props"), "$.ab", "variant")
+    variant = F.when(F.schema_of_variant(shown) == "STRING", F.try_variant_get(shown, "$", "string"))
+    checkout = F.lower(F.trim("event_name")) == "checkout"
+    users = (load(spark, root, "app_events").where(F.col("user_id").isNotNull())
+             .select("user_id", "event_id", "event_time", variant.alias("variant"), checkout.alias("checkout"))
+             .groupBy("user_id")
+             .agg(F.min(F.when(F.col("variant").isNotNull(), F.struct("event_time", "event_id", "variant")))
+                  .alias("first"),
+                  F.max(F.when(F.col("checkout"), F.col("event_time"))).alias("last_checkout"))
+             .where("first IS NOT NULL"))
+    counts = (users.groupBy("first.variant")
+              .agg(F.count(F.lit(1)).alias("users"),
+                   F.count_if(F.col("last_checkout") >= F.col("first.event_time")).alias("converted")))
+    rate, n, z = F.col("conversion_rate"), F.col("users"), 1.96
+    middle = rate + z * z / (2 * n)
+    reach = z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n))
+    return (counts.withColumn("conversion_rate", F.col("converted") / n)
+            .withColumn("rate_low", F.round((middle - reach) / (1 + z * z / n), 6))
+            .withColumn("rate_high", F.round((middle + reach) / (1 + z * z / n), 6)))
+
+
+AB_TEST_RESULTS_SQL = """
+WITH events AS (
+  SELECT *, CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT' AND json_type(props, '$.ab') = 'VARCHAR'
+                 THEN props ->> '$.ab' END AS variant
+  FROM app_events WHERE user_id IS NOT NULL
+), first AS (
+  SELECT user_id, variant, event_time FROM events WHERE variant IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time, event_id, variant) = 1
+), counts AS (
+  SELECT variant, count(*) AS users,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM events e WHERE e.user_id = first.user_id
+                          AND e.event_time >= first.event_time
+                          AND lower(trim(e.event_name)) = 'checkout')) AS converted
+  FROM first GROUP BY variant
+), rates AS (SELECT *, converted / users AS p, 1.96::DOUBLE AS z FROM counts)
+SELECT variant, users, converted, p AS conversion_rate,
+       round((p + z*z / (2*users) - reach) / (1 + z*z / users), 6) AS rate_low,
+       round((p + z*z / (2*users) + reach) / (1 + z*z / users), 6) AS rate_high
+FROM (SELECT *, z * sqrt(p * (1-p) / users + z*z / (4*users*users)) AS reach FROM rates)
+"""

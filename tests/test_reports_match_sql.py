@@ -21,4 +21,5 @@ def test_report_matches_sql(spark, data_dir, folder, name):
 
 def test_every_report_but_the_estimates_has_sql():
     assert set(ALL_REPORTS) - set(REPORT_SQL) == {"top_earner_titles", "approx_monthly_distinct_users",
-                                                  "approx_monthly_distinct_shipments", "table_quality_audit"}
+                                                  "approx_monthly_distinct_shipments", "table_quality_audit",
+                                                  "product_demand_forecast"}
