@@ -2,18 +2,23 @@
 
 Two lines match when the Jaccard similarity of their sets of words is 0.8 or
 more.  A line that matches an earlier one, in order of document and line, is a
-repeat.  Lines of equal words are folded first, each task on its own, so a line
-that stands in a third of all documents is one row per task.  Then the words of
-each line are ordered by rarity over the whole collection: matching lines must
-share some of their rarest ones, at places that still leave room for enough
+repeat.  Equal lines are folded first, each task on its own, so a line that
+stands in a third of all documents is one row per task.  Most near copies then
+find an earlier match by a pair of words they share with the first of their
+kind, without meeting each other.  For an earlier or the only match, the words
+of each line are ordered by rarity over the whole collection: matching lines
+must share some of their rarest ones, at places that still leave room for enough
 others, and must be of similar length.  A 64-bit sketch of each line's words
 rules out nearly all pairs that share rare words by chance.  The rest is verified.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +36,26 @@ RARITY_GROUPS = 1 << 18
 _LOWEST_ID, _ABOVE_ALL_IDS = -(2**63), 2**64
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as the step that made them has written its result, not when memory runs short."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _words(line: Column) -> Column:
     """The distinct words of a line in lower case, as ascending 64-bit hashes."""
-    words = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    # Splitting at a single sign is much faster than at a pattern.
+    spaced = functools.reduce(lambda text, sign: F.replace(text, F.lit(sign), F.lit(" ")), "\t\x0b\x0c\r", line)
+    words = F.array_remove(F.split(spaced, " "), "")
     return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
 
 
@@ -42,16 +64,15 @@ def _whole(digits: int, number: int | Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, ``place`` and ``words``."""
+    """One row per line with signs: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, ``place`` and ``line``."""
     number = F.coalesce(_whole(19, F.col("doc_id")) - _whole(19, _LOWEST_ID), _whole(20, _ABOVE_ALL_IDS))
     in_text = F.pmod("of_text", F.lit(10**8)) * 10**10 + F.col("line_no")
-    lines = F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")
-    # No text is without lines.  The outer form keeps Spark from splitting each text once more to check that.
     return (docs.select("doc_id", F.xxhash64("text").alias("of_text"),
-                        F.posexplode_outer(F.transform(lines, _words)).alias("line_no", "words"))
+                        F.posexplode(F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")).alias("line_no", "line"))
+            .where("line != ''")
             .select("doc_id", "of_text", "line_no",
                     (_whole(38, number * _whole(19, 10**18)) + _whole(18, in_text)).cast("decimal(38,0)").alias("place"),
-                    "words"))
+                    "line"))
 
 
 def _rarity(sets: DataFrame) -> bytes:
@@ -86,35 +107,59 @@ def _sketch(words: Column) -> Column:
                                                                           word.bitwiseAND(F.lit(63)).cast("int"))))
 
 
-def matching_sets(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``sets`` (``line``, ``words``) whose similarity is high enough, each pair once.
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) of ``sets`` whose similarity is high enough."""
+    pairs = pairs.checkpoint()
+    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
+    words = sets.select("line", "words").join(compared, "line", "left_semi")
+    common = F.size(F.array_intersect("a_words", "b_words"))
+    return (pairs.join(words.select(F.col("line").alias("a"), F.col("words").alias("a_words")), "a")
+            .join(words.select(F.col("line").alias("b"), F.col("words").alias("b_words")), "b")
+            .where(100 * common >= similarity * (F.size("a_words") + F.size("b_words") - common)).select("a", "b"))
+
 
-    Sets that match have at least ``similarity`` percent of the larger one in
-    common.  So if each leaves out all but one of that many of its most
-    frequent words, they still share one of the rest.  Sizes, places and
-    sketches then spare nearly all sets that only happen to share a rare word
-    from being compared.
+def _near_copies(sets: DataFrame, similarity: int) -> DataFrame:
+    """``a`` and ``b``: sets with an earlier match that has the same two words at one end or both ends of its hashes.
+
+    Most near copies share such a pair of words with the first of their kind,
+    and so need no comparison with all the others.
+    """
+    ends = F.array(*[F.xxhash64(F.lit(n), F.get("words", F.lit(i)), F.element_at("words", j))
+                     for n, (i, j) in enumerate([(0, 2), (0, -1), (1, -2)])])
+    signed = sets.where(F.size("words") > 2).select("line", F.explode(ends).alias("sign"))
+    first = signed.groupBy("sign").agg(F.min("line").alias("b"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    return _verified(signed.join(first, "sign").where("b < line").select(F.col("line").alias("a"), "b").distinct(),
+                     sets, similarity)
+
+
+def earliest_matches(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """For each of ``sets`` (``line``, ``words``) that matches one of a lower ``line``, the lowest such line.
+
+    Columns: ``line`` and ``match``.  Sets that match have at least
+    ``similarity`` percent of the larger one in common.  So if each leaves out
+    all but one of that many of its most frequent words, they still share one
+    of the rest.  Sizes, places and sketches then spare nearly all sets that
+    only happen to share a rare word from being compared.  A set for which
+    :func:`_near_copies` knows a match only looks for a lower one.
     """
+    known = (_near_copies(sets, similarity).groupBy(F.col("a").alias("line")).agg(F.min("b").alias("match")).checkpoint())
     places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + 1).cast("int")
-    rare = (sets.select("line", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"),
-                        _rarest_first(sets).alias("ordered"))
-            .select("line", "size", "bits", F.posexplode_outer(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
+    rare = (sets.join(broadcast_if_small(known), "line", "left")
+            .select("line", F.coalesce("match", "line").alias("below"), F.size("words").alias("size"),
+                    _sketch(F.col("words")).alias("bits"), _rarest_first(sets).alias("ordered"))
+            .select("line", "below", "size", "bits",
+                    F.posexplode(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     needed = F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
     # At its first shared word, a pair has room for the rest of those it needs.
     room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    pairs = (a.join(b, F.col("a.word") == F.col("b.word")).where(differing <= size_a + size_b - 2 * needed)
-             .where((size_b < size_a) | ((size_b == size_a) & (F.col("b.line") < F.col("a.line"))))
-             .where((100 * size_b >= similarity * size_a) & (room >= needed))
-             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct().checkpoint())
-    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    words = sets.select("line", "words").join(compared, "line", "left_semi")
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    return (pairs.join(words.select(F.col("line").alias("a"), F.col("words").alias("a_words")), "a")
-            .join(words.select(F.col("line").alias("b"), F.col("words").alias("b_words")), "b")
-            .where(100 * common >= similarity * (F.size("a_words") + F.size("b_words") - common)).select("a", "b"))
+    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.below"))
+                    & (differing <= size_a + size_b - 2 * needed) & (room >= needed))
+             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
+    lower = _verified(pairs, sets, similarity).select(F.col("a").alias("line"), F.col("b").alias("match"))
+    return known.unionByName(lower).groupBy("line").agg(F.min("match").alias("match"))
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -132,19 +177,23 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 def _repeats(docs: DataFrame, similarity: int) -> DataFrame:
     """The columns of :func:`repeated_lines`, and ``of_text`` to tell documents of equal or missing ids apart."""
-    folder = f"{work_dir(docs.sparkSession)}/repeated-lines/{uuid.uuid4().hex}"
-    lines = _lines(docs).where(F.size("words") > 0)
-    key = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2")]
-    (lines.groupBy("words").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-     .withColumn("line", F.monotonically_increasing_id()).write.parquet(folder))
-    # A written table takes less room than a checkpoint, and each step reads only its columns.
-    sets = docs.sparkSession.read.parquet(folder)
-    pairs = matching_sets(sets, similarity).checkpoint()
-    firsts = sets.select(F.col("line").alias("b"), "first")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nearest = both.join(firsts, "b").groupBy("a").agg(F.min("first").alias("near")).withColumnRenamed("a", "line")
-    earliest = (sets.join(nearest, "line", "left").where("copies > 1 or near < first")
-                .select(*key, F.least("first", "near").alias("earliest")).checkpoint())
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark)}/repeated-lines/{uuid.uuid4().hex}"
+    lines = _lines(docs)
+    key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
+    with _freed_shuffles(spark):
+        # In the order of their first places, so that an earlier line has a lower number.
+        (lines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).orderBy("first")
+         .select(F.monotonically_increasing_id().alias("line"), *key, "first", "copies", _words(F.col("line")).alias("words"))
+         .where(F.size("words") > 0).write.parquet(folder))
+        # A written table takes less room than a checkpoint, and each step reads only its columns.
+        sets = spark.read.parquet(folder)
+        matches = earliest_matches(sets, similarity).checkpoint()
+        firsts = sets.select(F.col("line").alias("match"), F.col("first").alias("near"))
+        near = matches.join(firsts, "match").select("line", "near")
+        earliest = (sets.select("line", "key", "key2", "first", "copies").join(near, "line", "left")
+                    .where("copies > 1 or near is not null")
+                    .select("key", "key2", F.least("first", "near").alias("earliest")).checkpoint())
     digits = F.lpad(F.col("earliest").cast("string"), 38, "0")
     of_doc = _whole(20, F.substring(digits, 1, 20))
     return (lines.select("doc_id", "of_text", "line_no", "place", *key).join(earliest, ["key", "key2"])
