@@ -5,8 +5,7 @@ more.  A line that matches an earlier one, in order of document and line, is a
 repeat.  Equal lines are folded first, each task on its own, so a line that
 stands in a third of all documents is one row per task.  Most near copies then
 find an earlier match by a pair of words they share with the first of their
-kind, without meeting each other.  For an earlier or the only match, the words
-of each line are ordered by rarity over the whole collection: matching lines
+kind, without meeting each other.  For the other lines, the words of each are ordered by rarity over the whole collection: matching lines
 must share some of their rarest ones, at places that still leave room for enough
 others, and must be of similar length.  A 64-bit sketch of each line's words
 rules out nearly all pairs that share rare words by chance.  The rest is verified.
@@ -119,35 +118,42 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def _near_copies(sets: DataFrame, similarity: int) -> DataFrame:
-    """``a`` and ``b``: sets with an earlier match that has the same two words at one end or both ends of its hashes.
+    """``a`` and ``b``: sets that match the ``first`` one with the same two words at one end or both ends of its hashes.
 
     Most near copies share such a pair of words with the first of their kind,
     and so need no comparison with all the others.
     """
     ends = F.array(*[F.xxhash64(F.lit(n), F.get("words", F.lit(i)), F.element_at("words", j))
                      for n, (i, j) in enumerate([(0, 2), (0, -1), (1, -2)])])
-    signed = sets.where(F.size("words") > 2).select("line", F.explode(ends).alias("sign"))
-    first = signed.groupBy("sign").agg(F.min("line").alias("b"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    return _verified(signed.join(first, "sign").where("b < line").select(F.col("line").alias("a"), "b").distinct(),
-                     sets, similarity)
+    signed = sets.where(F.size("words") > 2).select("line", "first", F.explode(ends).alias("sign"))
+    leaders = (signed.groupBy("sign").agg(F.min(F.struct("first", "line")).alias("leader"), F.count(F.lit(1)).alias("lines"))
+               .where("lines > 1").select("sign", "leader"))
+    return _verified(signed.join(leaders, "sign").where("leader.first < first")
+                     .select(F.col("line").alias("a"), F.col("leader.line").alias("b")).distinct(), sets, similarity)
 
 
-def earliest_matches(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """For each of ``sets`` (``line``, ``words``) that matches one of a lower ``line``, the lowest such line.
+def matching_sets(sets: DataFrame, similarity: int = SIMILARITY, all_pairs: bool = True) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``sets`` (``line``, ``first``, ``words``) whose similarity is high enough, each pair once.
 
-    Columns: ``line`` and ``match``.  Sets that match have at least
-    ``similarity`` percent of the larger one in common.  So if each leaves out
-    all but one of that many of its most frequent words, they still share one
-    of the rest.  Sizes, places and sketches then spare nearly all sets that
-    only happen to share a rare word from being compared.  A set for which
-    :func:`_near_copies` knows a match only looks for a lower one.
+    Sets that match have at least ``similarity`` percent of the larger one in
+    common.  So if each leaves out all but one of that many of its most
+    frequent words, they still share one of the rest.  Sizes, places and
+    sketches then spare nearly all sets that only happen to share a rare word
+    from being compared.
+
+    Without ``all_pairs``, each set that matches one of a lower ``first`` is in
+    some such pair, but sets whose match :func:`_near_copies` finds are not
+    paired with each other, so a group of copies gives few pairs.
     """
-    known = (_near_copies(sets, similarity).groupBy(F.col("a").alias("line")).agg(F.min("b").alias("match")).checkpoint())
+    known = None if all_pairs else _near_copies(sets, similarity).checkpoint()
+    flagged = sets.withColumn("matched", F.lit(False))
+    if not all_pairs:
+        found = broadcast_if_small(known.select(F.col("a").alias("line"), F.lit(True).alias("found")).distinct())
+        flagged = sets.join(found, "line", "left").withColumn("matched", F.col("found").isNotNull())
     places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + 1).cast("int")
-    rare = (sets.join(broadcast_if_small(known), "line", "left")
-            .select("line", F.coalesce("match", "line").alias("below"), F.size("words").alias("size"),
-                    _sketch(F.col("words")).alias("bits"), _rarest_first(sets).alias("ordered"))
-            .select("line", "below", "size", "bits",
+    rare = (flagged.select("line", "matched", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"),
+                           _rarest_first(sets).alias("ordered"))
+            .select("line", "matched", "size", "bits",
                     F.posexplode(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
@@ -155,11 +161,12 @@ def earliest_matches(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     # At its first shared word, a pair has room for the rest of those it needs.
     room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.below"))
+    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.line"))
+                    & ~(F.col("a.matched") & F.col("b.matched"))
                     & (differing <= size_a + size_b - 2 * needed) & (room >= needed))
              .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
-    lower = _verified(pairs, sets, similarity).select(F.col("a").alias("line"), F.col("b").alias("match"))
-    return known.unionByName(lower).groupBy("line").agg(F.min("match").alias("match"))
+    verified = _verified(pairs, sets, similarity)
+    return verified if all_pairs else verified.unionByName(known)
 
 
 def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -172,27 +179,31 @@ def repeated_lines(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     that of a hash of their texts.  Rows of equal id and text are one document,
     so their lines do not match each other.  An empty table has no repeats.  Only ``doc_id`` and ``text`` are read.
     """
-    return _repeats(docs, similarity).drop("of_text")
+    return _repeats(docs, similarity, earliest_match=True).drop("of_text")
+
 
+def _repeats(docs: DataFrame, similarity: int, earliest_match: bool) -> DataFrame:
+    """The columns of :func:`repeated_lines`, and ``of_text`` to tell documents of equal or missing ids apart.
 
-def _repeats(docs: DataFrame, similarity: int) -> DataFrame:
-    """The columns of :func:`repeated_lines`, and ``of_text`` to tell documents of equal or missing ids apart."""
+    Without ``earliest_match`` the same lines are found, each with some earlier
+    match.  That takes far fewer pairs where many lines are near copies.
+    """
     spark = docs.sparkSession
     folder = f"{work_dir(spark)}/repeated-lines/{uuid.uuid4().hex}"
     lines = _lines(docs)
     key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
     with _freed_shuffles(spark):
-        # In the order of their first places, so that an earlier line has a lower number.
-        (lines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).orderBy("first")
+        (lines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
          .select(F.monotonically_increasing_id().alias("line"), *key, "first", "copies", _words(F.col("line")).alias("words"))
          .where(F.size("words") > 0).write.parquet(folder))
         # A written table takes less room than a checkpoint, and each step reads only its columns.
         sets = spark.read.parquet(folder)
-        matches = earliest_matches(sets, similarity).checkpoint()
-        firsts = sets.select(F.col("line").alias("match"), F.col("first").alias("near"))
-        near = matches.join(firsts, "match").select("line", "near")
+        pairs = matching_sets(sets, similarity, all_pairs=earliest_match).checkpoint()
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = (both.join(sets.select(F.col("line").alias("b"), "first"), "b")
+                .groupBy(F.col("a").alias("line")).agg(F.min("first").alias("near")))
         earliest = (sets.select("line", "key", "key2", "first", "copies").join(near, "line", "left")
-                    .where("copies > 1 or near is not null")
+                    .where("copies > 1 or near < first")
                     .select("key", "key2", F.least("first", "near").alias("earliest")).checkpoint())
     digits = F.lpad(F.col("earliest").cast("string"), 38, "0")
     of_doc = _whole(20, F.substring(digits, 1, 20))
@@ -229,7 +240,7 @@ def without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
 def cleaned_texts(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Each document's ``doc_id``, its ``text`` without repeated lines, and the numbers of the ``removed_lines``."""
-    return (_rows_without(docs, _repeats(docs, similarity))
+    return (_rows_without(docs, _repeats(docs, similarity, earliest_match=False))
             .select("row.doc_id", "row.text", F.coalesce("gone", F.array().cast("array<int>")).alias("removed_lines")))
 
 

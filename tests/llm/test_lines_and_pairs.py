@@ -33,7 +33,24 @@ def expected(rows):
 def test_documents_table(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
-    assert sorted(map(tuple, document_repeated_lines(spark, root).collect())) == expected(rows)
+    repeats = expected(rows)
+    assert sorted(map(tuple, document_repeated_lines(spark, root).collect())) == repeats
+    removed = [(r.doc_id, at) for r in cleaned_texts(spark.read.parquet(f"{root}/documents.parquet")).collect()
+               for at in r.removed_lines]
+    assert sorted(set(removed)) == [repeat[:2] for repeat in repeats]
+
+
+def test_near_copies_of_a_line(spark):
+    # Made-up lines: copies of one with a word exchanged, dropped or added, and lines that only share its rarest words.
+    base = [f"w{i}" for i in range(12)]
+    lines = [[*base[:i % 12], f"new{i}", *base[i % 12 + 1:]] if i % 3 == 0 else base[:i % 12] + base[i % 12 + 1:]
+             if i % 3 == 1 else [*base, f"more{i}"] for i in range(60)]
+    lines += [[*base[:4], *[f"other{i}w{j}" for j in range(i % 9)]] for i in range(40)]
+    rows = [(i * 37 % 101, " ".join(words)) for i, words in enumerate(lines)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    repeats = expected(rows)
+    assert sorted(map(tuple, repeated_lines(docs).collect())) == repeats
+    assert sorted(r.doc_id for r in cleaned_texts(docs).collect() if r.removed_lines) == [repeat[0] for repeat in repeats]
 
 
 def test_repeats_are_taken_out(spark):
