@@ -106,6 +106,18 @@ def _sketch(words: Column) -> Column:
                                                                           word.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def _common_words(size_a: Column, size_b: Column, similarity: int) -> Column:
+    """How many words two sets of these sizes must share to match."""
+    return F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
+
+
+def _may_match(a: str, b: str, similarity: int) -> Column:
+    """Whether the sizes and sketches (``size``, ``bits``) of ``a`` and ``b`` leave room for a match."""
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    differing = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    return differing <= sizes - 2 * _common_words(F.col(f"{a}.size"), F.col(f"{b}.size"), similarity)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) of ``sets`` whose similarity is high enough."""
     pairs = pairs.checkpoint()
@@ -125,11 +137,14 @@ def _near_copies(sets: DataFrame, similarity: int) -> DataFrame:
     """
     ends = F.array(*[F.xxhash64(F.lit(n), F.get("words", F.lit(i)), F.element_at("words", j))
                      for n, (i, j) in enumerate([(0, 2), (0, -1), (1, -2)])])
-    signed = sets.where(F.size("words") > 2).select("line", "first", F.explode(ends).alias("sign"))
-    leaders = (signed.groupBy("sign").agg(F.min(F.struct("first", "line")).alias("leader"), F.count(F.lit(1)).alias("lines"))
+    signed = (sets.where(F.size("words") > 2)
+              .select("first", "line", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"), ends.alias("signs"))
+              .select(F.struct("first", "line", "size", "bits").alias("one"), F.explode("signs").alias("sign")))
+    leaders = (signed.groupBy("sign").agg(F.min("one").alias("leader"), F.count(F.lit(1)).alias("lines"))
                .where("lines > 1").select("sign", "leader"))
-    return _verified(signed.join(leaders, "sign").where("leader.first < first")
-                     .select(F.col("line").alias("a"), F.col("leader.line").alias("b")).distinct(), sets, similarity)
+    pairs = (signed.join(leaders, "sign").where((F.col("leader.first") < F.col("one.first")) & _may_match("one", "leader", similarity))
+             .select(F.col("one.line").alias("a"), F.col("leader.line").alias("b")).distinct())
+    return _verified(pairs, sets, similarity)
 
 
 def matching_sets(sets: DataFrame, similarity: int = SIMILARITY, all_pairs: bool = True) -> DataFrame:
@@ -157,13 +172,11 @@ def matching_sets(sets: DataFrame, similarity: int = SIMILARITY, all_pairs: bool
                     F.posexplode(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
-    needed = F.ceil((size_a + size_b) * similarity / (100 + similarity) - 1e-9)
     # At its first shared word, a pair has room for the rest of those it needs.
     room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.line"))
                     & ~(F.col("a.matched") & F.col("b.matched"))
-                    & (differing <= size_a + size_b - 2 * needed) & (room >= needed))
+                    & _may_match("a", "b", similarity) & (room >= _common_words(size_a, size_b, similarity)))
              .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
     verified = _verified(pairs, sets, similarity)
     return verified if all_pairs else verified.unionByName(known)
