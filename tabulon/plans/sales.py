@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import year_month
 from tabulon.operators.pairs import pairs_in_common
+from tabulon.operators.sizing import broadcast_if_small
 from tabulon.sources.tables import load
 
 RECOMMENDED = 5
+# Likenesses that one task sums up into scores, so that they fit its memory.
+TASK_LIKENESSES = 5_000_000
 # Months before the forecast one that it is learnt from, at most.
 FORECAST_MONTHS = 24
 
@@ -51,18 +54,32 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
     Two products are alike as far as the same customers buy them: buyers of
     both by the root of the product of each one's buyers.
+
+    There are many more scores than orders.  So all orders of a customer go to
+    one task, which scores the products and keeps the best; the likenesses come
+    to it by broadcast, unless there are too many of them.
     """
-    bought = (load(spark, root, "shop_orders").where("cust_id IS NOT NULL AND product_id IS NOT NULL")
-              .select("cust_id", "product_id").distinct())
+    orders = load(spark, root, "shop_orders").where("cust_id IS NOT NULL AND product_id IS NOT NULL").select("cust_id", "product_id")
+    bought = orders.distinct()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
     likeness = F.col("owners") / F.sqrt(F.col("buyers_a").cast("double") * F.col("buyers_b"))
     pairs = (pairs_in_common(bought, "cust_id", "product_id")
              .join(buyers.toDF("item_a", "buyers_a"), "item_a").join(buyers.toDF("item_b", "buyers_b"), "item_b")
-             .select("item_a", "item_b", likeness.alias("likeness")))
-    alike = pairs.toDF("product_id", "other", "likeness").unionByName(pairs.toDF("other", "product_id", "likeness"))
-    scores = (bought.join(alike, "product_id").groupBy("cust_id", F.col("other").alias("product_id"))
-              .agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
-              .join(bought, ["cust_id", "product_id"], "left_anti"))
+             .withColumn("likeness", likeness))
+    # A product without a likeness to itself marks those already bought.
+    alike = broadcast_if_small(
+        pairs.select(F.explode(F.array(
+            F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("other"), "likeness", F.col("buyers_a").alias("buyers")),
+            F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("other"), "likeness", F.col("buyers_b").alias("buyers"))))
+            .alias("pair")).select("pair.*")
+        .unionByName(buyers.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("double").alias("likeness"),
+                                   "buyers")))
+    likenesses = alike.agg(F.sum("buyers")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + likenesses // TASK_LIKENESSES)
+    scores = (orders.repartition(tasks, "cust_id").distinct().join(alike, "product_id")
+              .groupBy("cust_id", F.col("other").alias("product_id"))
+              .agg(F.round(F.sum("likeness"), 6).alias("score"), F.count_if(F.col("likeness").isNull()).alias("bought"))
+              .where("score > 0 AND bought = 0"))
     best = Window.partitionBy("cust_id").orderBy(F.col("score").desc(), "product_id")
     return (scores.withColumn("place", F.row_number().over(best)).where(F.col("place") <= RECOMMENDED)
             .select("cust_id", "place", "product_id", "score"))

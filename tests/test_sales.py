@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def test_bought_and_unrelated_products_are_not_recommended(spark, tmp_path):
     assert [tuple(row) for row in product_recommendations(spark, root).collect()] == [(1, 1, 3, 1.414214)]
 
 
+def test_scores_of_a_customer_are_not_shuffled(spark, data_dir):
+    plan = product_recommendations(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "cust_id" in plan and not re.search(r"hashpartitioning\(cust_id#\d+L?, other#", plan)
+
+
 def test_a_bike_stands_from_its_return_to_its_next_trip(spark, tmp_path):
     def trip(number, bike, start, end, station):
         return (number, bike, datetime(2022, 1, 1, *start), end and datetime(2022, 1, 1, *end), 0, "A", station, "Member",
