@@ -12,12 +12,15 @@ of two, which need no padding.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +31,8 @@ from tabulon.sources.tables import load
 SEQUENCE_TOKENS = 2048
 # Tokens of one group, at most one document more: about 16 MB in memory.
 GROUP_TOKENS = 4_000_000
-# Encodings of frequent words that a worker keeps between batches.
-CACHED_WORDS = 600_000
+# Characters of the texts that are encoded together, at most one text more: about 150 MB in memory.
+BATCH_CHARACTERS = 1 << 24
 
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
@@ -121,12 +124,12 @@ def _powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int, i
 
 
 @functools.cache
-def _vocabulary(path: str) -> tuple[object, dict[str, bytes]]:
-    """The tokenizer of a vocabulary file, and the ids of words met so far in this process."""
+def _tokenizer(path: str):
+    """The tokenizer of a vocabulary file."""
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path)
 
 
 # Signs that are tokens apart from the letters before them.
@@ -147,26 +150,36 @@ def _encode_words(words: list[str], tokenizer) -> Iterator[bytes]:
                 yield np.array(one.ids, dtype="<u4").tobytes()
 
 
-def _learn_words(words: set[str], known: dict[str, bytes], tokenizer) -> None:
-    """Adds the ids of ``words`` to ``known``.
+def _encode_each(words: list[str], tokenizer) -> Iterator[bytes]:
+    """Ids of each word, encoded on its own."""
+    for encoded in tokenizer.encode_batch(words, add_special_tokens=False):
+        yield np.array(encoded.ids, dtype="<u4").tobytes()
+
+
+def _encode_different(words: pa.Array, encode: Callable[[list[str], object], Iterator[bytes]], tokenizer) -> pa.Array:
+    """Ids of each word, equal words being encoded once."""
+    coded = words.dictionary_encode()
+    return pa.array(encode(coded.dictionary.to_pylist(), tokenizer), pa.large_binary()).take(coded.indices)
+
+
+def _word_ids(words: pa.Array, tokenizer) -> pa.Array:
+    """Ids of each of the ``words``.
 
     A word of letters with stops behind it has the ids of its letters, in
-    lower case, and then those of the stops.  Capital sigma has two lower-case
-    forms, so such words are left as they are, like all others.
+    lower case, and then those of the stops.  Capital sigma and the capital i
+    with a dot have lower-case forms of their own kind, so such words are left
+    as they are, like all others.
     """
-    parts = {}
-    for word in words:
-        letters = word.rstrip(_STOPS)
-        if letters.lower().isalpha() and "\u03a3" not in letters:
-            parts[word] = (letters.lower(), word[len(letters):])
-    plain = list({letters for letters, _ in parts.values()} - known.keys())
-    known.update(zip(plain, _encode_words(plain, tokenizer), strict=True))
-    rest = list({word for word in words if word not in parts}
-                | {part for pair in parts.values() for part in pair if part not in known})
-    for word, encoded in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False), strict=True):
-        known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-    for word, (letters, stops) in parts.items():
-        known[word] = known[letters] + known[stops]
+    letters = pc.utf8_rtrim(words, _STOPS)
+    plain = pc.and_not(pc.utf8_is_alpha(letters), pc.match_substring_regex(letters, "[\u03a3\u0130]"))
+    stops = pc.replace_substring_regex(words.filter(plain), f"^[^{_STOPS}]+", "")
+    parts = pc.binary_join_element_wise(
+        _encode_different(pc.utf8_lower(letters.filter(plain)), _encode_words, tokenizer),
+        _encode_different(stops, _encode_each, tokenizer), pa.scalar(b"", pa.large_binary()))
+    others = _encode_different(words.filter(pc.invert(plain)), _encode_each, tokenizer)
+    # Both kinds back in the order of the words.
+    order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays([parts, others]).take(pa.array(np.argsort(order)))
 
 
 def encode_texts(texts: Iterable[str], vocabulary: str, end_id: int | None) -> Iterator[np.ndarray]:
@@ -174,18 +187,21 @@ def encode_texts(texts: Iterable[str], vocabulary: str, end_id: int | None) -> I
 
     For vocabularies that lower-case, drop white space, and keep letters and
     other signs apart.  What stands between two spaces is then encoded on its
-    own, and its ids are kept for the next time it occurs.  Texts are composed
-    first, as the vocabulary does: some letters come apart into a letter and a
-    mark, and the mark belongs to the signs behind it.
+    own, and only once for all ``texts``.  Texts are composed first, as the
+    vocabulary does: some letters come apart into a letter and a mark, and the
+    mark belongs to the signs behind it.
     """
-    tokenizer, known = _vocabulary(vocabulary)
-    end = b"" if end_id is None else np.uint32(end_id).tobytes()
-    texts = [unicodedata.normalize("NFC", text).replace("\n", " ").split(" ") for text in texts]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    _learn_words(set().union(*texts) - known.keys(), known, tokenizer)
-    for words in texts:
-        yield np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype="<u4")
+    end = np.array([] if end_id is None else [end_id], dtype="<u4")
+    composed = pa.array([unicodedata.normalize("NFC", text).replace("\n", " ") for text in texts], pa.large_string())
+    words = pc.split_pattern(composed, " ")
+    coded = words.flatten().dictionary_encode()
+    ids = _word_ids(coded.dictionary, _tokenizer(vocabulary)).take(coded.indices)
+    # The ids of all texts lie one behind the other; a text begins where its first word does.
+    _, starts, tokens = ids.buffers()
+    starts = np.frombuffer(starts, dtype="<i8")[words.offsets.to_numpy()] // 4 if len(ids) else [0]
+    tokens = np.frombuffer(tokens or b"", dtype="<u4")
+    for start, stop in itertools.pairwise(starts):
+        yield np.concatenate([tokens[start:stop], end])
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int | None = 1) -> DataFrame:
@@ -194,7 +210,8 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int | None = 1) -> DataF
     They take two bytes each (``wide`` false) if all ids of the batch fit, else four.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (whole[at:at + 1000] for whole in batches for at in range(0, len(whole), 1000)):
+        for batch in (part for whole in batches
+                      for _, part in whole.groupby(whole["text"].str.len().cumsum() // BATCH_CHARACTERS)):
             ids = list(encode_texts(batch["text"], vocabulary, end_id))
             wide = max((int(x.max()) for x in ids if len(x)), default=0) > 0xFFFF
             yield pd.DataFrame({"doc_id": batch["doc_id"], "wide": wide,

@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabulon.llm import packing
 from tabulon.llm.packing import FirstFit, document_sequences, encode_texts, pack_documents, pack_lengths
 
 
@@ -31,6 +32,18 @@ def test_the_first_bin_with_room_is_found():
     assert [tree.place(size) for size in (7, 6, 3, 4, 10, 1)] == [0, 1, 0, 1, 2, 3]
 
 
+def test_a_word_is_encoded_once_for_all_texts(vocabulary, monkeypatch):
+    met = []
+    for name in ("_encode_words", "_encode_each"):
+        def encode(words, tokenizer, plain=getattr(packing, name)):
+            met.extend(words)
+            return plain(words, tokenizer)
+        monkeypatch.setattr(packing, name, encode)
+    texts = [f"The cat no{i % 7}, THE Cat; the cat." for i in range(50)]
+    assert len({tuple(ids) for ids in encode_texts(texts, vocabulary, None)}) == 7
+    assert sorted(met) == sorted(["the", "cat", "", ";", ".", *[f"no{i}," for i in range(7)]])
+
+
 def test_ids_equal_those_of_whole_texts(vocabulary):
     from tokenizers import Tokenizer
 
