@@ -5,10 +5,15 @@ more.  A line that matches an earlier one, in order of document and line, is a
 repeat.  Equal lines are folded first, each task on its own, so a line that
 stands in a third of all documents is one row per task.  Most near copies then
 find an earlier match by a pair of words they share with the first of their
-kind, without meeting each other.  For the other lines, the words of each are ordered by rarity over the whole collection: matching lines
-must share some of their rarest ones, at places that still leave room for enough
-others, and must be of similar length.  A 64-bit sketch of each line's words
-rules out nearly all pairs that share rare words by chance.  The rest is verified.
+kind, without meeting each other.  For the other lines, the words of each are
+ordered by rarity over the whole collection: matching lines must share some of
+their rarest ones, at places that still leave room for enough others, and must
+be of similar length.  A 64-bit sketch of each line's words rules out nearly all
+pairs that share rare words by chance.  The rest is verified.
+
+Lines travel as hashes of 64 bits, and only with their rarest words.  Texts and
+whole sets of words are never stored: those of the few lines to verify are read
+from the documents again.
 """
 
 from __future__ import annotations
@@ -28,8 +33,10 @@ from tabulon.session import work_dir
 from tabulon.sources.tables import load
 
 SIMILARITY = 80
-# Words are counted in so many groups; one byte of each group's rarity goes to every task.
+# Words are counted in so many groups; the rarity of each goes to every task.
 RARITY_GROUPS = 1 << 18
+# Pairs are verified in so many steps, whose shuffle files never lie on disk together.
+VERIFIED_IN = 4
 # The place of a line in the collection is one number of 38 digits: 20 for the document id, counted from the
 # lowest one possible, 8 from a hash of the text, for documents of equal or missing ids, and 10 for the line.
 _LOWEST_ID, _ABOVE_ALL_IDS = -(2**63), 2**64
@@ -50,12 +57,15 @@ def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def _split(text: Column) -> Column:
+    """The words of a text without line ends, and empty strings between neighbouring spaces."""
+    # Splitting at a single sign is much faster than at a pattern.
+    return F.split(functools.reduce(lambda text, sign: F.replace(text, F.lit(sign), F.lit(" ")), "\t\x0b\x0c\r", text), " ")
+
+
 def _words(line: Column) -> Column:
     """The distinct words of a line in lower case, as ascending 64-bit hashes."""
-    # Splitting at a single sign is much faster than at a pattern.
-    spaced = functools.reduce(lambda text, sign: F.replace(text, F.lit(sign), F.lit(" ")), "\t\x0b\x0c\r", line)
-    words = F.array_remove(F.split(spaced, " "), "")
-    return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(_split(line), ""), lambda word: F.xxhash64(word))))
 
 
 def _whole(digits: int, number: int | Column) -> Column:
@@ -63,36 +73,40 @@ def _whole(digits: int, number: int | Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with signs: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, ``place`` and ``line``."""
+    """One row per line with words: ``doc_id``, ``of_text`` (hash of the whole text), ``line_no`` from 0, ``place``, ``line``
+    in lower case, and two hashes of it, ``key`` and ``key2``."""
     number = F.coalesce(_whole(19, F.col("doc_id")) - _whole(19, _LOWEST_ID), _whole(20, _ABOVE_ALL_IDS))
     in_text = F.pmod("of_text", F.lit(10**8)) * 10**10 + F.col("line_no")
     return (docs.select("doc_id", F.xxhash64("text").alias("of_text"),
                         F.posexplode(F.split(ascii_lower(text_or_empty(F.col("text"))), "\n")).alias("line_no", "line"))
-            .where("line != ''")
+            .where(F.btrim("line", F.lit(" \t\x0b\x0c\r")) != "")
             .select("doc_id", "of_text", "line_no",
                     (_whole(38, number * _whole(19, 10**18)) + _whole(18, in_text)).cast("decimal(38,0)").alias("place"),
-                    "line"))
+                    "line", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")))
 
 
-def _rarity(sets: DataFrame) -> bytes:
-    """For each group of words, how often it occurs over all sets, on a logarithmic scale up to 127."""
-    scale = bytearray(RARITY_GROUPS)
-    for row in sets.select(F.explode("words").alias("word")).groupBy(
-            F.pmod("word", F.lit(RARITY_GROUPS)).alias("group")).count().collect():
+def _rarity(docs: DataFrame) -> list[int]:
+    """For each group of words, how often it occurs over all texts, on a logarithmic scale up to 127."""
+    scale = [0] * RARITY_GROUPS
+    # Words with other capitals than A-Z count for those in lower case, which is faster and changes only the order.
+    for row in (docs.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
+                .select(F.explode(_split(F.col("line"))).alias("word"))
+                .groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_GROUPS)).alias("group")).count().collect()):
         scale[row["group"]] = min(127, int(3 * math.log2(row["count"] + 1)))
-    return bytes(scale)
+    return scale
 
 
-def _rarest_first(sets: DataFrame) -> Column:
-    """The words of a set as numbers whose order puts rare words first."""
-    scale = F.lit(_rarity(sets))
+def _rarest_first(words: Column, rarity: list[int]) -> Column:
+    """The ``words`` of a set as numbers whose order puts rare words first."""
+    # Spark turns this text into an array once, when it plans the query.
+    scale = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<int>")
 
     def ranked(word: Column) -> Column:
-        rarity = F.ascii(F.substring(scale, (F.pmod(word, F.lit(RARITY_GROUPS)) + 1).cast("int"), F.lit(1)).cast("string"))
-        # Words that share the lower 56 bits only make more pairs to verify.
-        return F.shiftleft(rarity.cast("long"), 56) + word.bitwiseAND(F.lit((1 << 56) - 1))
+        rank = F.get(scale, F.pmod(word, F.lit(RARITY_GROUPS)).cast("int"))
+        # Words that share the lower 40 bits only make more pairs to verify.
+        return F.shiftleft(rank.cast("long"), 40) + word.bitwiseAND(F.lit((1 << 40) - 1))
 
-    return F.sort_array(F.transform("words", ranked))
+    return F.sort_array(F.transform(words, ranked))
 
 
 def _sketch(words: Column) -> Column:
@@ -118,67 +132,84 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     return differing <= sizes - 2 * _common_words(F.col(f"{a}.size"), F.col(f"{b}.size"), similarity)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) of ``sets`` whose similarity is high enough."""
+def _verified(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, similarity: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) of lines whose similarity is high enough."""
     pairs = pairs.checkpoint()
-    compared = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-    words = sets.select("line", "words").join(compared, "line", "left_semi")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    compared = broadcast_if_small(firsts.join(compared, "key", "left_semi").select("key", F.col("first").alias("place")))
+    words = (lines.join(compared, ["key", "place"], "left_semi").dropDuplicates(["key"])
+             .select("key", _words(F.col("line")).alias("words")).checkpoint())
     common = F.size(F.array_intersect("a_words", "b_words"))
-    return (pairs.join(words.select(F.col("line").alias("a"), F.col("words").alias("a_words")), "a")
-            .join(words.select(F.col("line").alias("b"), F.col("words").alias("b_words")), "b")
-            .where(100 * common >= similarity * (F.size("a_words") + F.size("b_words") - common)).select("a", "b"))
+    # One share of the pairs after the other, as each pair carries the words of a line through a shuffle.
+    shares = [pairs.where(F.pmod(F.xxhash64("a"), F.lit(VERIFIED_IN)) == share)
+              .join(words.select(F.col("key").alias("a"), F.col("words").alias("a_words")), "a")
+              .join(words.select(F.col("key").alias("b"), F.col("words").alias("b_words")), "b")
+              .where(100 * common >= similarity * (F.size("a_words") + F.size("b_words") - common)).select("a", "b")
+              .checkpoint() for share in range(VERIFIED_IN)]
+    return functools.reduce(DataFrame.unionByName, shares)
 
 
 def _near_copies(sets: DataFrame, similarity: int) -> DataFrame:
-    """``a`` and ``b``: sets that match the ``first`` one with the same two words at one end or both ends of its hashes.
+    """``a`` and ``b``: sets that may match the ``first`` one with the same two words at one end or both ends of its hashes.
 
     Most near copies share such a pair of words with the first of their kind,
     and so need no comparison with all the others.
     """
-    ends = F.array(*[F.xxhash64(F.lit(n), F.get("words", F.lit(i)), F.element_at("words", j))
-                     for n, (i, j) in enumerate([(0, 2), (0, -1), (1, -2)])])
-    signed = (sets.where(F.size("words") > 2)
-              .select("first", "line", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"), ends.alias("signs"))
-              .select(F.struct("first", "line", "size", "bits").alias("one"), F.explode("signs").alias("sign")))
+    signed = (sets.where("size > 2")
+              .select(F.struct("first", "key", "size", "bits").alias("one"), F.explode("signs").alias("sign")))
     leaders = (signed.groupBy("sign").agg(F.min("one").alias("leader"), F.count(F.lit(1)).alias("lines"))
                .where("lines > 1").select("sign", "leader"))
-    pairs = (signed.join(leaders, "sign").where((F.col("leader.first") < F.col("one.first")) & _may_match("one", "leader", similarity))
-             .select(F.col("one.line").alias("a"), F.col("leader.line").alias("b")).distinct())
-    return _verified(pairs, sets, similarity)
+    return (signed.join(leaders, "sign").where((F.col("leader.first") < F.col("one.first")) & _may_match("one", "leader", similarity))
+            .select(F.col("one.key").alias("a"), F.col("leader.key").alias("b")).distinct())
 
 
-def matching_sets(sets: DataFrame, similarity: int = SIMILARITY, all_pairs: bool = True) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``sets`` (``line``, ``first``, ``words``) whose similarity is high enough, each pair once.
+def _sets(lines: DataFrame, firsts: DataFrame, rarity: list[int], similarity: int) -> DataFrame:
+    """What finding matches takes of each different line: ``key``, ``doc``, ``first``, ``size``, ``bits``, ``signs`` and ``rarest``.
 
     Sets that match have at least ``similarity`` percent of the larger one in
     common.  So if each leaves out all but one of that many of its most
-    frequent words, they still share one of the rest.  Sizes, places and
-    sketches then spare nearly all sets that only happen to share a rare word
-    from being compared.
-
-    Without ``all_pairs``, each set that matches one of a lower ``first`` is in
-    some such pair, but sets whose match :func:`_near_copies` finds are not
-    paired with each other, so a group of copies gives few pairs.
+    frequent words, they still share one of the rest, the ``rarest``.
+    """
+    copied = broadcast_if_small(firsts.where("copies > 1").select("key", "key2", "first"))
+    signs = F.array(*[F.xxhash64(F.lit(n), F.get("words", F.lit(i)), F.element_at("words", j))
+                      for n, (i, j) in enumerate([(0, 2), (0, -1), (1, -2)])])
+    size = F.size("words")
+    places = F.least(size, size - F.ceil(size * similarity / 100 - 1e-9) + 1).cast("int")
+    return (lines.join(copied, ["key", "key2"], "left").where("first is null or place = first")
+            .select("key", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), F.col("place").alias("first"),
+                    _words(F.col("line")).alias("words"))
+            .select("key", "doc", "first", size.alias("size"), _sketch(F.col("words")).alias("bits"),
+                    F.when(size > 2, signs).alias("signs"),
+                    F.slice(_rarest_first(F.col("words"), rarity), F.lit(1), places).alias("rarest")))
+
+
+def _matching_lines(sets: DataFrame, lines: DataFrame, firsts: DataFrame, similarity: int, all_pairs: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys of lines whose similarity is high enough, each pair once.
+
+    Sizes, places and sketches spare nearly all sets that only happen to share
+    a rare word from being compared.
+
+    Without ``all_pairs``, each line that matches an earlier one is in some
+    such pair, but lines whose match :func:`_near_copies` finds are only paired
+    with later ones that still need a match, so a group of copies gives few pairs.
     """
-    known = None if all_pairs else _near_copies(sets, similarity).checkpoint()
-    flagged = sets.withColumn("matched", F.lit(False))
+    known, flagged = None, sets.withColumn("matched", F.lit(False))
     if not all_pairs:
-        found = broadcast_if_small(known.select(F.col("a").alias("line"), F.lit(True).alias("found")).distinct())
-        flagged = sets.join(found, "line", "left").withColumn("matched", F.col("found").isNotNull())
-    places = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * similarity / 100 - 1e-9) + 1).cast("int")
-    rare = (flagged.select("line", "matched", F.size("words").alias("size"), _sketch(F.col("words")).alias("bits"),
-                           _rarest_first(sets).alias("ordered"))
-            .select("line", "matched", "size", "bits",
-                    F.posexplode(F.slice("ordered", F.lit(1), places)).alias("at", "word")))
+        known = _verified(_near_copies(sets, similarity), lines, firsts, similarity)
+        found = broadcast_if_small(known.select(F.col("a").alias("key"), F.lit(True).alias("found")).distinct())
+        flagged = sets.join(found, "key", "left").withColumn("matched", F.col("found").isNotNull())
+    rare = flagged.select("key", "doc", "matched", "size", "bits", F.posexplode("rarest").alias("at", "word"))
     a, b = rare.alias("a"), rare.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
     # At its first shared word, a pair has room for the rest of those it needs.
     room = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.line") < F.col("a.line"))
-                    & ~(F.col("a.matched") & F.col("b.matched"))
+    # Only the later line of a pair needs the match; within a document, either one may be the later.
+    needed = (F.when(F.col("a.doc") > F.col("b.doc"), ~F.col("a.matched")).when(F.col("a.doc") < F.col("b.doc"), ~F.col("b.matched"))
+              .otherwise(~(F.col("a.matched") & F.col("b.matched"))))
+    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.key") < F.col("a.key")) & needed
                     & _may_match("a", "b", similarity) & (room >= _common_words(size_a, size_b, similarity)))
-             .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct())
-    verified = _verified(pairs, sets, similarity)
+             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+    verified = _verified(pairs, lines, firsts, similarity)
     return verified if all_pairs else verified.unionByName(known)
 
 
@@ -204,23 +235,22 @@ def _repeats(docs: DataFrame, similarity: int, earliest_match: bool) -> DataFram
     spark = docs.sparkSession
     folder = f"{work_dir(spark)}/repeated-lines/{uuid.uuid4().hex}"
     lines = _lines(docs)
-    key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
     with _freed_shuffles(spark):
-        (lines.groupBy("line").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-         .select(F.monotonically_increasing_id().alias("line"), *key, "first", "copies", _words(F.col("line")).alias("words"))
-         .where(F.size("words") > 0).write.parquet(folder))
-        # A written table takes less room than a checkpoint, and each step reads only its columns.
-        sets = spark.read.parquet(folder)
-        pairs = matching_sets(sets, similarity, all_pairs=earliest_match).checkpoint()
+        # Written tables take less room than checkpoints, and each step reads only its columns.
+        (lines.groupBy("key", "key2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
+         .write.parquet(f"{folder}/firsts"))
+        firsts = spark.read.parquet(f"{folder}/firsts")
+        _sets(lines, firsts, _rarity(docs), similarity).write.parquet(f"{folder}/sets")
+        sets = spark.read.parquet(f"{folder}/sets")
+        pairs = _matching_lines(sets, lines, firsts, similarity, all_pairs=earliest_match).checkpoint()
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = (both.join(sets.select(F.col("line").alias("b"), "first"), "b")
-                .groupBy(F.col("a").alias("line")).agg(F.min("first").alias("near")))
-        earliest = (sets.select("line", "key", "key2", "first", "copies").join(near, "line", "left")
-                    .where("copies > 1 or near < first")
+        near = (both.join(firsts.select(F.col("key").alias("b"), "first"), "b")
+                .groupBy(F.col("a").alias("key")).agg(F.min("first").alias("near")))
+        earliest = (firsts.join(near, "key", "left").where("copies > 1 or near < first")
                     .select("key", "key2", F.least("first", "near").alias("earliest")).checkpoint())
     digits = F.lpad(F.col("earliest").cast("string"), 38, "0")
     of_doc = _whole(20, F.substring(digits, 1, 20))
-    return (lines.select("doc_id", "of_text", "line_no", "place", *key).join(earliest, ["key", "key2"])
+    return (lines.drop("line").join(earliest, ["key", "key2"])
             .where("place > earliest")
             .select("doc_id", "of_text", "line_no",
                     F.when(of_doc < _whole(20, _ABOVE_ALL_IDS), of_doc + _whole(19, _LOWEST_ID)).cast("long")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabulon.llm.chat_pairs import END, format_pairs, turns_of
 from tabulon.llm.line_dedup import cleaned_texts, document_repeated_lines, repeated_lines, without_lines
+from tabulon.session import work_dir
 
 UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 TURNS = "array<struct<role: string, text: string>>"
@@ -85,6 +88,19 @@ def test_very_many_repeated_lines_in_a_text(spark):
     assert {r.doc_id: r.text for r in without_lines(docs, gone).collect()} == {1: text, 2: "new"}
 
 
+def test_words_of_lines_without_a_match_are_not_stored(spark):
+    # Made-up lines of random words, of which one stands in two texts with a word exchanged.
+    numbers = random.Random(1)
+    lines = [[f"{numbers.getrandbits(24):06x}" for _ in range(400)] for _ in range(200)]
+    texts = [" ".join(line) for line in [*lines, ["new", *lines[7][1:]]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(work_dir(spark).removeprefix("file:"), "repeated-lines")
+    before = set(folder.glob("*"))
+    assert [r.doc_id for r in cleaned_texts(docs).collect() if r.removed_lines] == [200]
+    stored = sum(file.stat().st_size for run in set(folder.glob("*")) - before for file in run.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 2
+
+
 def test_words_of_one_short_checksum_differ(spark):
     # Made-up words with the same 32-bit Murmur hash.
     docs = spark.createDataFrame([(1, "entied"), (2, "dorros")], "doc_id long, text string")
