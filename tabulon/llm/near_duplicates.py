@@ -44,7 +44,7 @@ BITMAP_BITS = 1024
 LEAF_DOCS = 4
 
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
-_CHUNK = 1 << 22
+_CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
 _ENTRY = np.dtype([("set_id", "<i8"), ("size", "<u4"), ("here", "<u4"), ("shared", "<u4")])

@@ -33,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_TOKENS = 4_000_000
 # Characters of the texts that are encoded together, at most one text more: about 150 MB in memory.
 BATCH_CHARACTERS = 1 << 24
+# Words, or lines of words, that the tokenizer gets at once.
+ENCODED_AT_ONCE = 200
 
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
@@ -132,6 +134,12 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _encodings(texts: list[str], tokenizer) -> Iterator:
+    """The tokenizer's encoding of each text; few exist at a time, as one takes many times the room of its ids."""
+    for at in range(0, len(texts), ENCODED_AT_ONCE):
+        yield from tokenizer.encode_batch(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False)
+
+
 # Signs that are tokens apart from the letters before them.
 _STOPS = ".,;:!?"
 
@@ -139,8 +147,7 @@ _STOPS = ".,;:!?"
 def _encode_words(words: list[str], tokenizer) -> Iterator[bytes]:
     """Ids of each word; words of letters only are encoded many at a time, which is faster."""
     lines = [words[i:i + 100] for i in range(0, len(words), 100)]
-    for line, encoded in zip(lines, tokenizer.encode_batch([" ".join(line) for line in lines],
-                                                           add_special_tokens=False), strict=True):
+    for line, encoded in zip(lines, _encodings([" ".join(line) for line in lines], tokenizer), strict=True):
         ids = np.array(encoded.ids, dtype="<u4").tobytes()
         cuts = (4 * np.flatnonzero(np.diff(np.array(encoded.word_ids), prepend=-1, append=-1))).tolist()
         if len(cuts) == len(line) + 1:
@@ -152,7 +159,7 @@ def _encode_words(words: list[str], tokenizer) -> Iterator[bytes]:
 
 def _encode_each(words: list[str], tokenizer) -> Iterator[bytes]:
     """Ids of each word, encoded on its own."""
-    for encoded in tokenizer.encode_batch(words, add_special_tokens=False):
+    for encoded in _encodings(words, tokenizer):
         yield np.array(encoded.ids, dtype="<u4").tobytes()
 
 
@@ -216,6 +223,8 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int | None = 1) -> DataF
             wide = max((int(x.max()) for x in ids if len(x)), default=0) > 0xFFFF
             yield pd.DataFrame({"doc_id": batch["doc_id"], "wide": wide,
                                 "ids": [x.astype("<u4" if wide else "<u2").tobytes() for x in ids]})
+            # Python workers live on between tasks, and with them the memory that Arrow holds for later.
+            pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"))
             .mapInPandas(encode, "doc_id bigint, wide boolean, ids binary"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from tabulon.llm import near_duplicates as near_duplicates_module
 from tabulon.llm.near_duplicates import document_near_duplicates, linked_sets, near_duplicates, shingle_sets
 from tabulon.operators.components import connected_components
 
@@ -88,6 +90,24 @@ def test_shingles_follow_words_and_not_spacing():
     assert len(np.intersect1d(one, other)) == 1
 
 
+def test_a_short_text_takes_little_memory():
+    near_duplicates_module._powers.cache_clear()
+    tracemalloc.start()
+    try:
+        list(shingle_sets(["one two three four five six"]))
+        assert tracemalloc.get_traced_memory()[1] < 32 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_long_text_is_read_in_parts_that_end_between_words():
+    words = [f"w{number}" for number in range(100_000)] + ["x" * 600_000, "y", "z"]
+    whole = near_duplicates_module.word_hashes(" ".join(words).encode())
+    assert len(whole) == len(words)
+    for place in (0, 40_000, 99_999, 100_000, 100_002):
+        assert whole[place] == near_duplicates_module.word_hashes(words[place].encode())[0]
+
+
 def test_components_of_random_graphs(spark):
     pick = random.Random(1)
     links = [(pick.randrange(300), pick.randrange(300)) for _ in range(220)] + [(i, i + 1) for i in range(400, 460)]

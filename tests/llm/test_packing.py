@@ -44,6 +44,21 @@ def test_a_word_is_encoded_once_for_all_texts(vocabulary, monkeypatch):
     assert sorted(met) == sorted(["the", "cat", "", ";", ".", *[f"no{i}," for i in range(7)]])
 
 
+def test_few_encodings_exist_at_a_time(vocabulary, monkeypatch):
+    real, sizes = packing._tokenizer(vocabulary), []
+
+    class Watched:
+        def encode_batch(self, texts, **options):
+            sizes.append(len(texts))
+            return real.encode_batch(texts, **options)
+
+    monkeypatch.setattr(packing, "_tokenizer", lambda path: Watched())
+    text = " ".join(f"w{number}" for number in range(1000))
+    (ids,) = encode_texts([text], vocabulary, None)
+    assert ids.tolist() == real.encode(text, add_special_tokens=False).ids
+    assert max(sizes) <= 200 and sum(sizes) >= 1000
+
+
 def test_ids_equal_those_of_whole_texts(vocabulary):
     from tokenizers import Tokenizer
 
