@@ -1,35 +1,46 @@
 """Events of one key in time order: sessions, and the next event of a kind.
 
-Both first reduce or slice the events by time.  A key with a large share of
-all events is therefore spread over many tasks, and only one row per slice of
-it meets in one place.
+Both first slice the events by time.  A key with a large share of all events
+is therefore spread over many tasks, and only a few rows per slice of it meet
+in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def sessions(events: DataFrame, key: str, time: str, gap_minutes: int) -> DataFrame:
-    """Runs of a key's events with pauses of at most ``gap_minutes`` (inclusive).
+    """Runs of a key's events with pauses of at most ``gap_minutes`` (inclusive).  Equal rows are one event.
 
     Columns: ``key``, ``session_start``, ``session_end``, ``event_count``.
-    Events in one clock interval of ``gap_minutes`` always belong together, so
-    they are first reduced to one row per key and interval.
+    Events are shuffled once, by key and day, and the runs of each day found
+    there.  Only runs near the start or end of a day can go on in another one,
+    so only those meet again by key.
     """
-    pieces = (events.groupBy(key, F.window(time, f"{gap_minutes} minutes").alias("_interval"))
-              .agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("_events")))
-    in_order = Window.partitionBy(key).orderBy("_first")
-    follows = F.col("_first") <= F.lag("_last").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
-    return (pieces.withColumn("_opens", F.when(follows, 0).otherwise(1))
-            .withColumn("_session", F.sum("_opens").over(in_order))
-            .groupBy(key, "_session")
-            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
-                 F.sum("_events").alias("event_count"))
-            .drop("_session"))
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+
+    def runs(rows: DataFrame, within: Sequence[str], start: str, end: str, count: Column) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy(start)
+        follows = F.col(start) <= F.lag(end).over(in_order) + gap
+        return (rows.withColumn("_opens", F.when(follows, 0).otherwise(1))
+                .withColumn("_session", F.sum("_opens").over(in_order))
+                .groupBy(*within, "_session")
+                .agg(F.min(start).alias("session_start"), F.max(end).alias("session_end"), count.alias("event_count")))
+
+    # Both parts below imply this filter; as it is named here, they have the same plan up to the shuffle and share it.
+    days = (events.withColumn("_day", F.window(time, "1 day")).withColumn("_day", F.col("_day.start"))
+            .where(F.col("_day").isNotNull()).repartition(key, "_day").distinct())
+    daily = runs(days, [key, "_day"], time, time, F.count(F.lit(1)))
+    columns = [key, "session_start", "session_end", "event_count"]
+    may_go_on = ((F.col("session_start") < F.col("_day") + gap)
+                 | (F.col("session_end") >= F.col("_day") + F.make_dt_interval(days=F.lit(1)) - gap))
+    return (daily.where(~may_go_on).select(*columns)
+            .unionByName(runs(daily.where(may_go_on).select(*columns), [key], "session_start", "session_end",
+                              F.sum("event_count")).select(*columns)))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:

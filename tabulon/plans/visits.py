@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.calendar import year_month
 from tabulon.operators.sequences import sessions, with_next
+from tabulon.operators.sizing import broadcast_if_small
 from tabulon.session import work_dir
 from tabulon.sources.tables import load
 
 SESSION_GAP_MINUTES = 30
 FUNNEL_DAYS = 7
+# Ids of events delivered again that go to every executor, at most; they take about 100 MB there.
+BROADCAST_IDS = 4_000_000
 
 # Deliveries of one event are compared by these columns, the earliest first.
 _DELIVERY_ORDER = ["received_at", "client_id", "user_id", "event_name", "device", "location", "event_time", "props"]
@@ -27,16 +30,27 @@ def store_event_log(deliveries: DataFrame, folder: str) -> tuple[DataFrame, Data
     without a user or a name go to ``quarantined=true``, the others to
     ``quarantined=false``.  One job writes both, so no event is in both tables
     or in neither.  ``folder`` must be new; a rerun writes a folder of its own.
+
+    Most events are delivered once.  So only the ids of all deliveries are
+    shuffled, and whole rows only for events delivered again.
     """
+    repeated = (deliveries.where("event_id IS NOT NULL").groupBy("event_id").agg(F.count(F.lit(1)).alias("deliveries"))
+                .where("deliveries > 1").select("event_id", F.lit(True).alias("again")))
+    marked = (deliveries.join(broadcast_if_small(repeated, BROADCAST_IDS), "event_id", "left")
+              .withColumn("again", F.col("again").isNotNull() | F.col("event_id").isNull()))
     ordered = F.struct(*[part for name in _DELIVERY_ORDER
                          for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
-    first = deliveries.groupBy("event_id").agg(F.min(ordered).alias("kept"), F.count(F.lit(1)).alias("deliveries"))
-    no_name = F.coalesce(F.trim("kept.event_name"), F.lit("")) == ""
+    first = (marked.where("again").groupBy("event_id")
+             .agg(F.min(ordered).alias("kept"), F.count(F.lit(1)).alias("deliveries"))
+             .select("event_id", *[f"kept.{name}" for name in _DELIVERY_ORDER], "deliveries")
+             .unionByName(marked.where("NOT again")
+                          .select("event_id", *_DELIVERY_ORDER, F.lit(1).cast("long").alias("deliveries"))))
+    no_name = F.coalesce(F.trim("event_name"), F.lit("")) == ""
     events = first.select(
-        "event_id", "kept.user_id", F.lower(F.trim("kept.client_id")).alias("client"),
-        F.lower(F.trim("kept.event_name")).alias("event_name"), F.lower(F.trim("kept.device")).alias("device"),
-        "kept.event_time", "kept.received_at", "deliveries",
-        (F.col("kept.user_id").isNull() | no_name).alias("quarantined"))
+        "event_id", "user_id", F.lower(F.trim("client_id")).alias("client"),
+        F.lower(F.trim("event_name")).alias("event_name"), F.lower(F.trim("device")).alias("device"),
+        "event_time", "received_at", "deliveries",
+        (F.col("user_id").isNull() | no_name).alias("quarantined"))
     events.write.partitionBy("quarantined").parquet(folder)
     stored = deliveries.sparkSession.read.schema(events.schema).parquet(folder)
     return (stored.where("NOT quarantined").drop("quarantined"), stored.where("quarantined").drop("quarantined"))
@@ -63,7 +77,7 @@ WHERE place = 1 AND user_id IS NOT NULL AND trim(event_name) <> ''
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every user's visits: runs of events with pauses of at most 30 minutes, repeated deliveries counted once."""
     events = (load(spark, root, "app_events").where(F.col("user_id").isNotNull())
-              .select("user_id", "event_id", "event_time").distinct())
+              .select("user_id", "event_id", "event_time"))
     return sessions(events, "user_id", "event_time", SESSION_GAP_MINUTES)
 
 

@@ -96,3 +96,15 @@ def test_small_sides_are_broadcast(spark, data_dir, name):
     plan = plan_of(ALL_REPORTS[name](spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_events_are_shuffled_once_for_sessions(spark, data_dir):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(ALL_REPORTS["user_sessions"](spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 2, "one of all events, and one of the runs near midnight"
+    assert "ReusedExchange" in plan
