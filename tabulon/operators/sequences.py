@@ -43,17 +43,17 @@ def sessions(events: DataFrame, key: str, time: str, gap_minutes: int) -> DataFr
                               F.sum("event_count")).select(*columns)))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], day: str, time: str, value: str, name: str) -> DataFrame:
     """``rows`` with ``name``: the least ``value`` among the rows of the same ``keys`` at the same time or later.
 
     Rows whose ``value`` is NULL offer none.  Keys and times must not be NULL.
-    Each day of a key is searched by itself, and then the first values of its
-    later days.
+    ``day`` is the column with the date of ``time``.  Each day of a key is
+    searched by itself, and then the first values of its later days.  The rows
+    stay dealt out by key and day, so another search takes no further shuffle.
     """
-    sliced = rows.withColumn("_day", F.to_date(time))
-    here = Window.partitionBy(*keys, "_day").orderBy(F.col(time).desc())
-    later = Window.partitionBy(*keys).orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    by_day = (sliced.groupBy(*keys, "_day").agg(F.min(value).alias("_first"))
-              .select(*keys, "_day", F.min("_first").over(later).alias("_later")))
-    return (sliced.withColumn("_here", F.min(value).over(here)).join(by_day, [*keys, "_day"])
-            .withColumn(name, F.coalesce("_here", "_later")).drop("_day", "_here", "_later"))
+    here = Window.partitionBy(*keys, day).orderBy(F.col(time).desc())
+    later = Window.partitionBy(*keys).orderBy(F.col(day).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    by_day = (rows.groupBy(*keys, day).agg(F.min(value).alias("_first"))
+              .select(*keys, day, F.min("_first").over(later).alias("_later")))
+    return (rows.withColumn("_here", F.min(value).over(here)).join(by_day, [*keys, day])
+            .withColumn(name, F.coalesce("_here", "_later")).drop("_here", "_later"))

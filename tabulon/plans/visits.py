@@ -100,17 +100,18 @@ def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Users per month who view a page, then add to the cart, then check out, all within seven days of the view.
 
     The first cart after a view, and the first checkout after that cart,
-    decide: if they come too late, so do all others.
+    decide: if they come too late, so do all others.  Repeated deliveries
+    change neither, so they stay in.
     """
     step = F.lower(F.trim("event_name"))
     steps = (load(spark, root, "app_events")
              .where(F.col("user_id").isNotNull() & step.isin("view_page", "add_to_cart", "checkout"))
-             .select("user_id", step.alias("step"), "event_time").distinct())
+             .select("user_id", step.alias("step"), "event_time", F.to_date("event_time").alias("day")))
     bought = with_next(steps.withColumn("paid", F.when(F.col("step") == "checkout", F.col("event_time"))),
-                       ["user_id"], "event_time", "paid", "next_paid")
+                       ["user_id"], "day", "event_time", "paid", "next_paid")
     cart = F.struct(F.col("event_time").alias("time"), F.col("next_paid").alias("paid"))
     views = (with_next(bought.withColumn("cart", F.when(F.col("step") == "add_to_cart", cart)),
-                       ["user_id"], "event_time", "cart", "next_cart")
+                       ["user_id"], "day", "event_time", "cart", "next_cart")
              .where("step = 'view_page'"))
     latest = F.col("event_time") + F.make_dt_interval(days=F.lit(FUNNEL_DAYS))
     users = (views.groupBy(year_month("event_time").alias("year_month"), "user_id")
